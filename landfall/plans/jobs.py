@@ -126,7 +126,7 @@ def csv_validated_purchase_totals(csv_records: DataFrame, out_dir: str, quaranti
 # Loads
 
 
-def batch_load(records: DataFrame, out_dir: str, quarantine_path: str) -> DataFrame:
+def batch_load(records: DataFrame, events_path: str, quarantine_path: str, report_dir: str) -> DataFrame:
     """Dedupe, validate, replace the quarantine, load valid rows into one partition.
 
     All valid rows go to ``date=D`` where D is the date label (first ten
@@ -144,7 +144,7 @@ def batch_load(records: DataFrame, out_dir: str, quarantine_path: str) -> DataFr
             )
             .withColumn("after_dedupe", F.col("valid_records") + F.col("invalid_records"))
             .withColumn("total_records", records.agg(F.count(F.lit(1))).scalar()),
-            f"{out_dir}/load_report",
+            f"{report_dir}/load_report",
         )
         rejects = annotated.where(~F.col("ok"))
         if not rejects.isEmpty():
@@ -156,7 +156,7 @@ def batch_load(records: DataFrame, out_dir: str, quarantine_path: str) -> DataFr
             loaded = sinks.drop_helpers(valid.withColumn("date", first_date)).drop(
                 "ok", "error_code", "error_type", "message", "date_label"
             )
-            sinks.sink_parquet_partitioned(loaded, f"{out_dir}/events", ["date"], "overwrite")
+            sinks.sink_parquet_partitioned(loaded, events_path, ["date"], "overwrite")
     return counts.select("total_records", "after_dedupe", "valid_records", "invalid_records")
 
 

@@ -418,7 +418,7 @@ def purchase_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = output_path(spark, "batch_load")
-    return J.batch_load(feed_with_seq(spark, tables_dir), out, f"{out}/quarantine")
+    return J.batch_load(feed_with_seq(spark, tables_dir), f"{out}/events", f"{out}/quarantine", f"{out}/reports")
 
 
 def route_by_date(spark: SparkSession, tables_dir: str) -> DataFrame:

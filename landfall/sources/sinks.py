@@ -45,30 +45,37 @@ def read_jsonl_fields(spark: SparkSession, path: str, fields: Sequence[str] = EV
     return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
 
 
-def sink_csv(df: DataFrame, path: str, columns: Sequence[str] = EVENT_FIELDS, mode: str = "overwrite") -> None:
-    """Write RFC 4180 CSV with a header and exactly ``columns``, in order.
-
-    Fields holding a comma, quote or line break are quoted with inner quotes
-    doubled; lines end in CRLF; white space inside values is kept; null and
-    empty text both become an empty field.  Each part file has its own header.
+def csv_field(col: F.Column) -> F.Column:
+    """One RFC 4180 field: quoted, with quotes doubled, when it holds a comma,
+    quote or line break; null becomes an empty field; white space is kept."""
+    text = F.coalesce(col.cast("string"), F.lit(""))
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.rlike('[,"\\r\\n]'), quoted).otherwise(text)
+
+
+def sink_csv(df: DataFrame, path: str, columns: Sequence[str] = EVENT_FIELDS, files: int | None = None) -> None:
+    """Write RFC 4180 CSV with a header line and exactly ``columns``, in order.
+
+    Lines end in CRLF; values are written exactly (a line break inside a
+    quoted value stays as it was).  Rows are spread over ``files`` buckets by
+    a hash of the row; each bucket is one folder ``_file=N`` whose file starts
+    with the header, so every file reads on its own.  The whole write stays in
+    the JVM: a header row per bucket is unioned in and sorted first.
     """
+    spark = df.sparkSession
+    n = files or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     existing = set(df.columns)
-    projected = df.select(
-        *[(F.col(c) if c in existing else F.lit(None)).cast("string").alias(c) for c in columns]
+    values = [(F.col(c) if c in existing else F.lit(None)) for c in columns]
+    body = df.select(
+        F.concat_ws(",", *[csv_field(v) for v in values]).alias("value"),
+        F.pmod(F.xxhash64(*values), F.lit(n)).cast("int").alias("_file"),
+        F.lit(1).alias("_order"),
     )
-    (
-        projected.write.mode(mode)
-        .option("header", "true")
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("escapeQuotes", "true")
-        .option("nullValue", "")
-        .option("emptyValue", "")
-        .option("lineSep", "\r\n")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
+    header = spark.range(n).select(
+        F.lit(",".join(columns)).alias("value"), F.col("id").cast("int").alias("_file"), F.lit(0).alias("_order")
     )
+    laid = body.unionByName(header).repartition(n, "_file").sortWithinPartitions("_file", "_order")
+    laid.drop("_order").write.mode("overwrite").option("lineSep", "\r\n").partitionBy("_file").text(path)
 
 
 def read_csv_files(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
