@@ -66,8 +66,15 @@ def _quoted(col: Column) -> Column:
 
 def missing_keys(present_keys: Column, required: Sequence[str] = REQUIRED_KEYS) -> Column:
     """Required keys absent from ``present_keys``, in ``required`` order."""
-    wanted = F.array(*[F.lit(k) for k in required])
-    return F.filter(wanted, lambda k: ~F.coalesce(F.array_contains(present_keys, k), F.lit(False)))
+    return F.array_except(F.array(*[F.lit(k) for k in required]), F.coalesce(present_keys, F.array().cast("array<string>")))
+
+
+def any_key_missing(present_keys: Column, required: Sequence[str] = REQUIRED_KEYS) -> Column:
+    """True when a required key is absent; a plain Boolean test per key."""
+    present = F.lit(True)
+    for k in required:
+        present = present & F.coalesce(F.array_contains(present_keys, k), F.lit(False))
+    return ~present
 
 
 def event_empty_fails(event_norm: Column) -> Column:
@@ -125,7 +132,7 @@ def default_rules(
     return [
         Rule(
             "missing_keys",
-            F.size(missing) > 0,
+            any_key_missing(c("present_keys"), required),
             F.concat(F.lit("Missing required keys: ["), F.array_join(missing, ", "), F.lit("]")),
         ),
         Rule("event_empty", event_empty_fails(c(EVENT_NORM)), F.lit("event must be a non-empty string")),

@@ -9,20 +9,37 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Regex character class of white space trimmed from event names.
+# The white-space characters trimmed from text, in code point order: the
+# characters for which Python's str.isspace is true (tab, line feed, vertical
+# tab, form feed, carriage return, the separators U+001C to U+001F, space,
+# next line, no-break space, Ogham space mark, U+2000 to U+200A, line and
+# paragraph separators, narrow no-break space, medium mathematical space and
+# ideographic space).
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+# The same set as a regular-expression character class.
 WHITE_SPACE = r"[\s\x1c-\x1f]"
-_EDGES = rf"(?U)^{WHITE_SPACE}+|{WHITE_SPACE}+$"
-_BLANK = rf"(?U)^{WHITE_SPACE}*\z"
 
 
 def strip_white_space(col: Column) -> Column:
-    """Remove white space at both ends; inner white space and null are kept."""
-    return F.regexp_replace(col, _EDGES, "")
+    """Remove white space at both ends; inner white space and null are kept.
+
+    Spark's ``trim`` with a character set runs in generated code, which is
+    much cheaper than a Unicode regular expression.
+    """
+    return F.trim(col, F.lit(WHITE_SPACE_CHARS))
 
 
 def is_blank(col: Column) -> Column:
-    """True when the text is empty or only white space; null stays null."""
-    return col.rlike(_BLANK)
+    """True when the text is empty or only white space; null stays null.
+
+    A regular expression stops at the first other character, so long lines
+    are not copied the way a trim would copy them.
+    """
+    return col.rlike(rf"(?U)^{WHITE_SPACE}*\z")
 
 
 def normalize_event(col: Column) -> Column:

@@ -63,6 +63,19 @@ def _reject_sink(rejects: DataFrame, path: str, mode: str) -> None:
         sinks.quarantine_records(rejects, path, mode)
 
 
+def first_copies_judged(records: DataFrame, key: str = "event_id", order=None, keep_derived: bool = False) -> DataFrame:
+    """First copies per ``key`` with their verdicts: dedupe, then validate.
+
+    The verdict of a record depends on that record alone, so judging every
+    record and then keeping first copies gives each kept record the verdict
+    that judging after dedupe would give.  Judging below the dedupe window
+    keeps later filters on ``ok`` a plain column test: above it, Catalyst
+    would inline the whole rule chain into each filter.  ``keep_derived``
+    keeps the parsed time and amount columns for later time functions.
+    """
+    return dedupe_keep_first(validate_annotate(records, keep_derived=keep_derived), key, order)
+
+
 # --------------------------------------------------------------------------
 # Validated purchase totals (the flagship) and its CSV twin
 
@@ -87,7 +100,7 @@ def validated_purchase_totals(records: DataFrame, out_dir: str, quarantine_path:
     unchanged and without a reason.  Writes ``purchase_totals`` and
     ``validation_summary`` under ``out_dir``.
     """
-    annotated = validate_annotate(dedupe_keep_first(records))
+    annotated = first_copies_judged(records)
     with persisted(annotated):
         _reject_sink(annotated.where(~F.col("ok")), quarantine_path, "append")
         summary = _write_report(validation_summary(annotated), f"{out_dir}/validation_summary")
@@ -113,8 +126,7 @@ def csv_records_for_validation(csv_records: DataFrame) -> DataFrame:
 def csv_validated_purchase_totals(csv_records: DataFrame, out_dir: str, quarantine_path: str) -> PurchaseTotals:
     """The flagship over CSV exports, in file then record order."""
     shaped = csv_records_for_validation(csv_records)
-    deduped = dedupe_keep_first(shaped, key="_dedupe_key", order=["file_name", "record_no"]).drop("_dedupe_key")
-    annotated = validate_annotate(deduped)
+    annotated = first_copies_judged(shaped, key="_dedupe_key", order=["file_name", "record_no"]).drop("_dedupe_key")
     with persisted(annotated):
         _reject_sink(annotated.where(~F.col("ok")), quarantine_path, "append")
         summary = _write_report(validation_summary(annotated), f"{out_dir}/validation_summary")
@@ -134,7 +146,7 @@ def batch_load(records: DataFrame, events_path: str, quarantine_path: str, repor
     dates.  The quarantine is replaced only when there are rejects; nothing
     is loaded when no row is valid.  Returns one row of counts.
     """
-    annotated = add_date_prefix(validate_annotate(dedupe_keep_first(records)))
+    annotated = add_date_prefix(first_copies_judged(records))
     order = "seq" if "seq" in records.columns else None
     with persisted(annotated):
         counts = _write_report(
@@ -191,7 +203,7 @@ def hourly_load(records: DataFrame, out_path: str, quarantine_path: str, report_
     in the files as text.  Writes ``load_report`` (total, deduped, valid and
     partition counts) and returns rows per partition written.
     """
-    annotated = validate_annotate(dedupe_keep_first(records))
+    annotated = first_copies_judged(records, keep_derived=True)
     with persisted(annotated):
         valid = enrich_datetime(annotated.where(F.col("ok")), zone)
         _reject_sink(annotated.where(~F.col("ok")), quarantine_path, "append")
@@ -225,8 +237,7 @@ def backfill_day(records: DataFrame, day: str, out_path: str, report_dir: str, z
     no longer have rows; other dates are untouched.
     """
     spark = records.sparkSession
-    annotated = validate_annotate(dedupe_keep_first(records))
-    rows = enrich_datetime(annotated.where(F.col("ok")), zone).where(F.col("event_date") == F.lit(day))
+    rows = valid_enriched(records, zone).where(F.col("event_date") == F.lit(day))
     files = sinks.drop_helpers(rows).drop("ok", "error_code", "error_type", "message")
     with persisted(files):
         report = _write_report(
@@ -414,7 +425,7 @@ def file_ingest_report(lines: DataFrame, records: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.coalesce(is_blank(F.col("line")), F.lit(False))).alias("blank_lines"),
     )
-    annotated = validate_annotate(dedupe_keep_first(records))
+    annotated = first_copies_judged(records)
     per_file_kept = annotated.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("first_copies"),
         F.count_if(F.col("ok")).alias("valid"),
@@ -433,7 +444,7 @@ def file_ingest_report(lines: DataFrame, records: DataFrame) -> DataFrame:
 
 def error_codes_by_day(records: DataFrame) -> DataFrame:
     """Rejected first copies per ts-prefix date (or ``unknown``) and error code."""
-    annotated = add_ingest_date(validate_annotate(dedupe_keep_first(records)))
+    annotated = add_ingest_date(first_copies_judged(records))
     rejects = annotated.where(~F.col("ok"))
     return rejects.groupBy(
         F.coalesce(F.col("ingest_date").cast("string"), F.lit(sinks.UNKNOWN_DATE)).alias("date"), "error_code"
@@ -442,7 +453,7 @@ def error_codes_by_day(records: DataFrame) -> DataFrame:
 
 def valid_enriched(records: DataFrame, zone: str = TS.DEFAULT_ZONE) -> DataFrame:
     """Valid first copies with UTC text and zone date and hour."""
-    annotated = validate_annotate(dedupe_keep_first(records))
+    annotated = first_copies_judged(records, keep_derived=True)
     return enrich_datetime(annotated.where(F.col("ok")), zone)
 
 

@@ -59,8 +59,7 @@ def feed_with_seq(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def valid_first_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid first copies, with ``seq``."""
-    annotated = V.validate_annotate(D.dedupe_keep_first(feed_with_seq(spark, tables_dir)))
-    return annotated.where(F.col("ok"))
+    return J.first_copies_judged(feed_with_seq(spark, tables_dir), keep_derived=True).where(F.col("ok"))
 
 
 def _records(df: DataFrame) -> DataFrame:
@@ -314,7 +313,7 @@ def split_valid_invalid(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return V.validation_summary(V.validate_annotate(D.dedupe_keep_first(feed(spark, tables_dir))))
+    return V.validation_summary(J.first_copies_judged(feed(spark, tables_dir)))
 
 
 # --------------------------------------------------------------------------
@@ -496,7 +495,7 @@ def sink_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sink_jsonl_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the rejected first copies twice to an empty folder; count copies."""
     path = output_path(spark, "sink_jsonl_append", "rejects")
-    annotated = V.validate_annotate(D.dedupe_keep_first(feed(spark, tables_dir)))
+    annotated = J.first_copies_judged(feed(spark, tables_dir))
     rejects = annotated.where(~F.col("ok")).select(*EVENT_FIELDS)
     with J.persisted(rejects):
         K.sink_jsonl_append(rejects, path)
@@ -508,6 +507,6 @@ def sink_jsonl_append(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sink_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write valid first copies as CSV with a fixed header; read back as CSV."""
     path = output_path(spark, "sink_csv", "events")
-    valid = V.validate_annotate(D.dedupe_keep_first(feed(spark, tables_dir))).where(F.col("ok"))
+    valid = J.first_copies_judged(feed(spark, tables_dir)).where(F.col("ok"))
     K.sink_csv(valid, path, EVENT_FIELDS)
     return K.read_csv_files(spark, path, EVENT_FIELDS).select(*EVENT_FIELDS)

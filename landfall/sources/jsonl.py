@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.text import is_blank
+from landfall.sources.tables import spread_small_input
 
 # The event fields read from every record, in output order.
 EVENT_FIELDS = ("event_id", "user_id", "event", "amount", "ts")
@@ -34,8 +35,9 @@ _PARSE_SCHEMA = "event_id STRING, user_id STRING, event STRING, amount STRING, t
 
 
 def _present_keys(keys: Column, fields: Sequence[str] = EVENT_FIELDS) -> Column:
-    wanted = F.array(*[F.lit(k) for k in fields])
-    return F.filter(wanted, lambda k: F.array_contains(keys, k))
+    # array_intersect keeps the order of its first argument and runs in
+    # generated code; a lambda over the array would be interpreted per row.
+    return F.array_intersect(F.array(*[F.lit(k) for k in fields]), keys)
 
 
 def scan_jsonl(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -47,7 +49,7 @@ def scan_jsonl(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """
     raw = F.col(line_col)
     keys = F.json_object_keys(raw)
-    guarded = lines.where(~F.coalesce(is_blank(raw), F.lit(False))).where(
+    guarded = spread_small_input(lines).where(~F.coalesce(is_blank(raw), F.lit(False))).where(
         F.when(
             keys.isNull(),
             F.raise_error(F.concat(F.lit("malformed JSON line, not one object: "), F.substring(raw, 1, 200))),

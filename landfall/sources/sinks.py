@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from landfall.functions.columns import DERIVED_COLUMNS
 from landfall.sources.csv import scan_csv
 from landfall.sources.jsonl import EVENT_FIELDS
 
 # Engine columns that never reach an output file.
-HELPER_COLUMNS = ("seq", "present_keys", "ts_is_string", "line", "_rn")
+HELPER_COLUMNS = ("seq", "present_keys", "ts_is_string", "line", "_rn", *DERIVED_COLUMNS)
 # Label of the partition for rows without a usable date.
 UNKNOWN_DATE = "unknown"
 
