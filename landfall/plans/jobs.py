@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions import timestamps as TS
 from landfall.functions.numbers import coerce_number
-from landfall.functions.text import normalize_event
+from landfall.functions.text import is_blank, normalize_event
 from landfall.operators.aggregates import amount_value, exact_event, normalized_event, sum_or_zero
 from landfall.operators.dedupe import dedupe_keep_first, duplicate_rows, mark_first_copies
 from landfall.operators.enrich import (
@@ -38,7 +38,7 @@ from landfall.operators.enrich import (
 from landfall.operators.profile import null_counts
 from landfall.operators.validation import validate_annotate, validation_summary
 from landfall.sources import sinks
-from landfall.sources.jsonl import EVENT_FIELDS
+from landfall.sources.jsonl import EVENT_FIELDS, scan_jsonl
 
 
 @contextmanager
@@ -147,7 +147,6 @@ def batch_load(records: DataFrame, events_path: str, quarantine_path: str, repor
     is loaded when no row is valid.  Returns one row of counts.
     """
     annotated = add_date_prefix(first_copies_judged(records))
-    order = "seq" if "seq" in records.columns else None
     with persisted(annotated):
         counts = _write_report(
             annotated.agg(
@@ -163,12 +162,8 @@ def batch_load(records: DataFrame, events_path: str, quarantine_path: str, repor
             _reject_sink(rejects, quarantine_path, "overwrite")
         valid = annotated.where(F.col("ok"))
         if not valid.isEmpty():
-            position = F.col(order) if order else F.struct("file_name", "line_no")
-            first_date = valid.agg(F.min_by(F.col("date_label"), position)).scalar()
-            loaded = sinks.drop_helpers(valid.withColumn("date", first_date)).drop(
-                "ok", "error_code", "error_type", "message", "date_label"
-            )
-            sinks.sink_parquet_partitioned(loaded, events_path, ["date"], "overwrite")
+            loaded = sinks.drop_helpers(valid, keep=("seq",)).drop("ok", "error_code", "error_type", "message")
+            sinks.sink_parquet_batch_date(loaded, events_path)
     return counts.select("total_records", "after_dedupe", "valid_records", "invalid_records")
 
 
@@ -418,8 +413,6 @@ def file_ingest_report(lines: DataFrame, records: DataFrame) -> DataFrame:
     keeps, so a re-sent event whose first copy lies in an earlier file does
     not count here.  Two grouped aggregates joined on the file name.
     """
-    from landfall.functions.text import is_blank
-
     per_file_lines = lines.groupBy("file_name").agg(
         F.min("received_at").alias("received_at"),
         F.count(F.lit(1)).alias("lines"),
@@ -442,6 +435,30 @@ def file_ingest_report(lines: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+# Producers named in landing file names, as in ".../0900-web-1a2b.jsonl".
+PRODUCER_PATTERN = r"/[0-9]{4}-([A-Za-z0-9]+)-[^/]*$"
+
+
+def producer_quality(records: DataFrame) -> DataFrame:
+    """Per producer and outcome (``valid`` or an error code): first copies.
+
+    The producer is read from the landing file name (``unknown`` when the
+    name does not carry one).  Dedupe runs over the whole feed, so a re-sent
+    event counts for the producer of its first copy.
+    """
+    judged = first_copies_judged(records)
+    producer = F.coalesce(F.nullif(F.regexp_extract(F.col("file_name"), PRODUCER_PATTERN, 1), F.lit("")), F.lit("unknown"))
+    outcome = F.when(F.col("ok"), F.lit("valid")).otherwise(F.col("error_code"))
+    return judged.groupBy(producer.alias("producer"), outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("records"))
+
+
+def csv_validation_summary(csv_records: DataFrame) -> DataFrame:
+    """Valid and per-error-code counts of CSV first copies, as for the JSON feed."""
+    shaped = csv_records_for_validation(csv_records)
+    judged = first_copies_judged(shaped, key="_dedupe_key", order=["file_name", "record_no"])
+    return validation_summary(judged)
+
+
 def error_codes_by_day(records: DataFrame) -> DataFrame:
     """Rejected first copies per ts-prefix date (or ``unknown``) and error code."""
     annotated = add_ingest_date(first_copies_judged(records))
@@ -522,8 +539,6 @@ def quarantine_compaction(quarantine: DataFrame, out_path: str) -> DataFrame:
 
 def quarantine_recheck(quarantine: DataFrame) -> DataFrame:
     """Re-judge each distinct quarantined record with today's rules; moves nothing."""
-    from landfall.sources.jsonl import scan_jsonl
-
     distinct = quarantine.select("date", "line").distinct()
     judged = validate_annotate(scan_jsonl(distinct))
     return judged.select("date", "line", "ok", "error_code")

@@ -480,6 +480,17 @@ def late_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.late_row_counts(feed(spark, tables_dir))
 
 
+def producer_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First copies per landing producer and outcome."""
+    return J.producer_quality(feed(spark, tables_dir))
+
+
+def csv_validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid and per-error-code counts of the point-of-sale exports after dedupe."""
+    drops = read_table(spark, tables_dir, "csv_drops").select("file_name", "body")
+    return J.csv_validation_summary(scan_csv(drops))
+
+
 # --------------------------------------------------------------------------
 # Sinks with read-back
 

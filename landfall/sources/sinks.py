@@ -124,10 +124,16 @@ def sink_parquet_by_date_hour(df: DataFrame, path: str, date_col: str = "event_d
     sink_parquet_partitioned(laid, path, ["date", "hour"], "overwrite")
 
 
-def sink_parquet_batch_date(df: DataFrame, path: str, date_label_col: str = "date_label", order_col: str = "seq") -> None:
-    """Write the whole batch into one partition named by its first row's date label."""
-    first = df.agg(F.min_by(F.col(date_label_col), F.col(order_col))).scalar()
-    sink_parquet_partitioned(df.withColumn("date", first), path, ["date"], "overwrite")
+def sink_parquet_batch_date(df: DataFrame, path: str, date_label_col: str = "date_label") -> None:
+    """Write the whole batch into one partition named by its first row's date label.
+
+    "First" is the smallest ``seq`` when the frame has it, else the smallest
+    (file name, line number).  The label is one scalar aggregate; the rows
+    are not gathered anywhere.
+    """
+    position = F.col("seq") if "seq" in df.columns else F.struct("file_name", "line_no")
+    first = df.agg(F.min_by(F.col(date_label_col), position)).scalar()
+    sink_parquet_partitioned(drop_helpers(df.withColumn("date", first)).drop(date_label_col), path, ["date"], "overwrite")
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import functions as F
 
 from landfall.operators.dedupe import dedupe_keep_first, duplicate_keys, duplicate_rows, mark_first_copies, replay_conflicts
 from landfall.sources.jsonl import scan_jsonl

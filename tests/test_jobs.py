@@ -130,3 +130,24 @@ def test_sink_round_trips(spark, scratch_dir):
     for part in parts:
         with open(part, encoding="utf-8", newline="") as fh:
             assert fh.read().startswith("event_id,user_id,event,amount,ts\r\n")
+
+
+def test_csv_flagship_and_summary(spark, scratch_dir):
+    # Made-up point-of-sale exports for the test: a re-exported record, an
+    # empty user id, a padded event and a second file with its own column order.
+    body_a = (
+        "event_id,user_id,event,amount,ts,note\r\n"
+        "e1,u1,purchase,10.00,2026-01-11T09:05:00+07:00,\r\n"
+        "e2,,purchase,5.00,2026-01-11T09:06:00+07:00,\r\n"
+        "e3,u2, Purchase ,7.50,2026-01-11T09:07:00+07:00,\r\n"
+    )
+    body_b = "event_id,ts,user_id,event,amount,note,store\ne1,2026-01-11T09:05:00+07:00,u1,purchase,10.00,,S1\ne4,,u3,purchase,1.00,,S1\n"
+    drops = spark.createDataFrame([("a.csv", body_a), ("b.csv", body_b)], "file_name string, body string")
+    from landfall.sources.csv import scan_csv
+
+    records = scan_csv(drops)
+    totals = J.csv_validated_purchase_totals(records, f"{scratch_dir}/o", f"{scratch_dir}/q")
+    assert _as_dict(totals.totals, "user_id", "purchase_total") == {"u1": 10.0}
+    summary = _as_dict(J.csv_validation_summary(records), "outcome", "records")
+    assert summary == {"valid": 2, "user_id_format": 1, "ts_format": 1}
+    assert _as_dict(totals.summary, "outcome", "records") == summary

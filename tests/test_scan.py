@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from landfall.operators.ordering import exclusive_prefix_sum, head_rows, tail_rows, with_feed_seq
 from landfall.sources.csv import scan_csv
