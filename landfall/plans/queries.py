@@ -15,6 +15,8 @@ Tables used:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -505,7 +507,8 @@ def sink_jsonl(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sink_jsonl_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the rejected first copies twice to an empty folder; count copies."""
-    path = output_path(spark, "sink_jsonl_append", "rejects")
+    # A fresh folder per run, so the two appends start from an empty folder.
+    path = output_path(spark, "sink_jsonl_append", uuid.uuid4().hex, "rejects")
     annotated = J.first_copies_judged(feed(spark, tables_dir))
     rejects = annotated.where(~F.col("ok")).select(*EVENT_FIELDS)
     with J.persisted(rejects):

@@ -151,3 +151,10 @@ def test_csv_flagship_and_summary(spark, scratch_dir):
     summary = _as_dict(J.csv_validation_summary(records), "outcome", "records")
     assert summary == {"valid": 2, "user_id_format": 1, "ts_format": 1}
     assert _as_dict(totals.summary, "outcome", "records") == summary
+
+
+def test_append_sink_query_counts_two_copies_on_every_run(spark, sample_dir):
+    for _ in range(2):
+        rows = Q.sink_jsonl_append(spark, sample_dir).collect()
+        assert sorted(r.event_id for r in rows) == ["ae09", "e011"]
+        assert all(r.copies == 2 for r in rows)
