@@ -51,6 +51,17 @@ def persisted(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def keep_raw_for_rejects(annotated: DataFrame, line_col: str = "line") -> DataFrame:
+    """Null the raw line of valid rows before persisting.
+
+    Only rejects are written raw (to the quarantine), so a persisted table
+    need not hold the raw text of valid rows, which is most of its size.
+    """
+    if line_col not in annotated.columns:
+        return annotated
+    return annotated.withColumn(line_col, F.when(~F.col("ok"), F.col(line_col)))
+
+
 def _write_report(df: DataFrame, path: str) -> DataFrame:
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
@@ -100,7 +111,9 @@ def validated_purchase_totals(records: DataFrame, out_dir: str, quarantine_path:
     unchanged and without a reason.  Writes ``purchase_totals`` and
     ``validation_summary`` under ``out_dir``.
     """
-    annotated = first_copies_judged(records)
+    judged = first_copies_judged(records)
+    needed = [c for c in ("ok", "error_code", "user_id", "event", "amount", "line") if c in judged.columns]
+    annotated = keep_raw_for_rejects(judged.select(*needed))
     with persisted(annotated):
         _reject_sink(annotated.where(~F.col("ok")), quarantine_path, "append")
         summary = _write_report(validation_summary(annotated), f"{out_dir}/validation_summary")
@@ -146,7 +159,7 @@ def batch_load(records: DataFrame, events_path: str, quarantine_path: str, repor
     dates.  The quarantine is replaced only when there are rejects; nothing
     is loaded when no row is valid.  Returns one row of counts.
     """
-    annotated = add_date_prefix(first_copies_judged(records))
+    annotated = keep_raw_for_rejects(add_date_prefix(first_copies_judged(records)))
     with persisted(annotated):
         counts = _write_report(
             annotated.agg(
@@ -175,7 +188,7 @@ def route_by_date(records: DataFrame, valid_path: str, quarantine_path: str, out
     raw lines under ``date=…``.  A null ingest date routes to
     ``date=unknown``.  Returns rows per (zone, date) written in this run.
     """
-    annotated = add_ingest_date(validate_annotate(records))
+    annotated = keep_raw_for_rejects(add_ingest_date(validate_annotate(records)))
     routed = annotated.withColumns(
         {
             "date": F.coalesce(F.col("ingest_date").cast("string"), F.lit(sinks.UNKNOWN_DATE)),
@@ -198,7 +211,7 @@ def hourly_load(records: DataFrame, out_path: str, quarantine_path: str, report_
     in the files as text.  Writes ``load_report`` (total, deduped, valid and
     partition counts) and returns rows per partition written.
     """
-    annotated = first_copies_judged(records, keep_derived=True)
+    annotated = keep_raw_for_rejects(first_copies_judged(records, keep_derived=True))
     with persisted(annotated):
         valid = enrich_datetime(annotated.where(F.col("ok")), zone)
         _reject_sink(annotated.where(~F.col("ok")), quarantine_path, "append")
