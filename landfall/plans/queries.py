@@ -35,7 +35,7 @@ from landfall.plans import jobs as J
 from landfall.session import output_path
 from landfall.sources import sinks as K
 from landfall.sources.csv import CSV_COLUMNS, scan_csv
-from landfall.sources.jsonl import EVENT_FIELDS, scan_jsonl
+from landfall.sources.jsonl import EVENT_FIELDS, scan_jsonl, scan_jsonl_inferred
 from landfall.sources.tables import read_table
 
 RECORD_COLUMNS = ("seq", "event_id", "user_id", "event", "amount", "ts")
@@ -79,6 +79,11 @@ def scan_jsonl_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def scan_jsonl_inferred_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landing lines with every top-level key as a column of inferred type."""
+    return scan_jsonl_inferred(landing_lines(spark, tables_dir))
+
+
 def scan_csv_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per record of each CSV export, columns mapped by its header."""
     drops = read_table(spark, tables_dir, "csv_drops").select("file_name", "body")

@@ -100,3 +100,50 @@ def split_lines(files: DataFrame, text_col: str = "value") -> DataFrame:
         F.posexplode(F.when(F.length(body) > 0, F.split(trimmed, "\n"))).alias("_pos", "line"),
     )
     return exploded.withColumn("line_no", (F.col("_pos") + 1).cast("long")).drop("_pos")
+
+
+# Merged value types that map to a plain Spark type; any other merged type
+# (objects, arrays, mixed values) stays a VARIANT.
+_SCALAR_TYPES = {"BIGINT": "bigint", "DOUBLE": "double", "FLOAT": "double", "BOOLEAN": "boolean", "STRING": "string"}
+
+
+def inferred_key_types(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """One row per top-level key of the JSON object lines, with its merged type.
+
+    The merge is one grouped aggregate (``schema_of_variant_agg``) over the
+    exploded key-value pairs, combined partially before the shuffle.  A key
+    holding both text and numbers merges to ``VARIANT``.
+    """
+    raw = F.col(line_col)
+    pairs = lines.where(~F.coalesce(is_blank(raw), F.lit(False))).select(
+        F.explode(F.from_json(raw, "MAP<STRING, VARIANT>")).alias("key", "value")
+    )
+    return pairs.groupBy("key").agg(F.schema_of_variant_agg("value").alias("data_type"))
+
+
+def scan_jsonl_inferred(lines: DataFrame, line_col: str = "line") -> DataFrame:
+    """Read JSON object lines with column types inferred from the values.
+
+    Like a JSON reader's schema inference: the key-to-type table (one row per
+    distinct key, never per record) is brought to the driver to build the
+    projection, then every line is parsed once into a VARIANT and each key
+    read with its type.  Integers stay BIGINT, decimals become DOUBLE, text
+    stays STRING; keys whose values mix kinds, and nested objects or arrays,
+    stay VARIANT.  Position columns of the input are kept.
+    """
+    typed = []
+    for row in inferred_key_types(lines, line_col).orderBy("key").collect():
+        kind = row["data_type"]
+        spark_type = _SCALAR_TYPES.get(kind) or ("double" if kind.startswith("DECIMAL") else None)
+        typed.append((row["key"], spark_type))
+    raw = F.col(line_col)
+    keep = [c for c in lines.columns if c != line_col]
+    parsed = lines.where(~F.coalesce(is_blank(raw), F.lit(False))).select(*keep, F.parse_json(raw).alias("_v"))
+
+    def value(key: str, spark_type: str | None) -> Column:
+        path = "$['" + key.replace("'", "\\'") + "']"
+        if spark_type is None:
+            return F.try_variant_get(F.col("_v"), path, "variant")
+        return F.try_variant_get(F.col("_v"), path, spark_type)
+
+    return parsed.select(*keep, *[value(k, t).alias(k) for k, t in typed])

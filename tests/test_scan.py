@@ -91,3 +91,22 @@ def test_csv_quoting_headers_and_blank_lines(spark):
     assert got[0].note == 'a, "quoted"\r\nnote' and got[0].store is None
     assert got[1].event_id == "e2" and got[1].amount == "" and got[1].note == ""
     assert got[2].user_id == "u3" and got[2].ts == "2026-01-12T10:00:00+07:00" and got[2].note == " padded " and got[2].store == "S1"
+
+
+def test_scan_with_inferred_types(spark):
+    from landfall.sources.jsonl import scan_jsonl_inferred
+
+    lines = [
+        '{"n": 1, "x": 1.5, "s": "a", "mixed": 1, "obj": {"k": 1}, "flag": true}',
+        '{"n": 2, "x": 2, "s": "b", "mixed": "two", "obj": {"k": 2}, "flag": false}',
+        "",
+        '{"n": 3, "only_here": "z"}',
+    ]
+    df = scan_jsonl_inferred(lines_frame(spark, lines))
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    assert types["n"] == "bigint" and types["x"] == "double" and types["s"] == "string" and types["flag"] == "boolean"
+    assert types["mixed"] == "variant" and types["obj"] == "variant" and types["only_here"] == "string"
+    rows = df.orderBy("line_no").collect()
+    assert [r.n for r in rows] == [1, 2, 3]
+    assert [r.x for r in rows] == [1.5, 2.0, None]
+    assert rows[2].only_here == "z" and rows[0].only_here is None
