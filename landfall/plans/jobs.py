@@ -19,7 +19,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions import timestamps as TS
@@ -241,10 +241,10 @@ def backfill_day(records: DataFrame, day: str, out_path: str, report_dir: str, z
     """Re-run the hourly load for one zone date, replacing all of that date's hours.
 
     Dedupe runs over the whole feed (an earlier copy on another day still
-    wins).  Every ``date=day`` hour folder is replaced, including hours that
-    no longer have rows; other dates are untouched.
+    wins).  The ``date=day`` folder is written in static overwrite mode,
+    partitioned by hour, so every hour of that date is replaced (an hour
+    that no longer has rows disappears) and other dates are untouched.
     """
-    spark = records.sparkSession
     rows = valid_enriched(records, zone).where(F.col("event_date") == F.lit(day))
     files = sinks.drop_helpers(rows).drop("ok", "error_code", "error_type", "message")
     with persisted(files):
@@ -254,22 +254,17 @@ def backfill_day(records: DataFrame, day: str, out_path: str, report_dir: str, z
             ),
             f"{report_dir}/backfill_{day}",
         )
-        _clear_partition(spark, out_path, f"date={day}")
-        laid = files.withColumns({"date": F.col("event_date"), "hour": F.col("event_hour")})
-        laid.hint("rebalance", "hour").write.mode("append").partitionBy("date", "hour").parquet(out_path)
+        laid = files.withColumn("hour", F.col("event_hour"))
+        (
+            laid.hint("rebalance", "hour")
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy("hour")
+            .parquet(f"{out_path.rstrip('/')}/date={day}")
+        )
     return report
 
 
-def _clear_partition(spark: SparkSession, table_path: str, partition: str) -> None:
-    """Delete one partition folder of a table this engine writes, via Hadoop FS."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    target = jvm.org.apache.hadoop.fs.Path(f"{table_path.rstrip('/')}/{partition}")
-    fs = target.getFileSystem(conf)
-    if fs.exists(target):
-        fs.delete(target, True)
-
-
 def clean_table_load(records: DataFrame, out_path: str, report_dir: str) -> DataFrame:
     """Type-clean, report nulls and duplicate rows, keep first copies, write Parquet.
 
