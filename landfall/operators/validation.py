@@ -58,7 +58,15 @@ def validate_strict(records: DataFrame, rules: Sequence[Rule] | None = None) ->
     message of an invalid row, so no action can finish (and no write commit)
     while an invalid row exists.
     """
-    annotated = validate_annotate(records, rules)
+    return gate_on_verdict(validate_annotate(records, rules))
+
+
+def gate_on_verdict(annotated: DataFrame) -> DataFrame:
+    """Fail the job on any judged record that is not ok; drop the verdict columns.
+
+    ``annotated`` carries the verdict columns.  When they were computed below
+    a shuffle (as by keep-first dedupe), the gate reads them as plain columns.
+    """
     gated = annotated.where(
         F.when(
             ~F.col("ok"),

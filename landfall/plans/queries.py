@@ -312,7 +312,7 @@ def validate_annotate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _records(V.validate_strict(D.dedupe_keep_first(feed_with_seq(spark, tables_dir))))
+    return _records(V.gate_on_verdict(J.first_copies_judged(feed_with_seq(spark, tables_dir))))
 
 
 def split_valid_invalid(spark: SparkSession, tables_dir: str) -> DataFrame:
