@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.llm import language, toxicity
+from landfall.llm.packing import pack_documents
 from landfall.llm.quality import apply_host_rules, measure_documents
 from landfall.llm.sharding import shuffle_into_shards
+from landfall.llm.token_counts import count_tokens, read_bytes, tokenizer_file
 from landfall.session import cut_lineage
 from landfall.sources.tables import read_table
 
 
+def held_out() -> Column:
+    """A fifth of the documents, kept out of all training."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
 def uniform_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents in random order over 16 shards of equal row counts."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
@@ -35,3 +43,51 @@ def host_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "host_failure_rate",
     )
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size of every document in bytes and tokens, and whether it exceeds 4096 tokens."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = read_bytes(spark, tokenizer_file("piece_bpe_32k.model"))
+    counted = count_tokens(docs, ids=["doc_id"], model=model)
+    return counted.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's tokens placed in training sequences of 2048."""
+    docs = read_table(spark, tables_dir, "documents")
+    tokenizer = read_bytes(spark, tokenizer_file("byte_bpe_50k.json"))
+    return pack_documents(docs, ids=["doc_id"], tokenizer=tokenizer)
+
+
+def language_model(spark: SparkSession, tables_dir: str) -> language.LanguageModel:
+    """Language model of the labelled documents that are not held out."""
+    return language.train(read_table(spark, tables_dir, "documents").where(~held_out()))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document, predicted from its whole text."""
+    model = language_model(spark, tables_dir)
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    predicted = docs.withColumn("found", language.identify(model, F.col("text")))
+    return predicted.select("doc_id", held_out().alias("held_out"), F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityModel:
+    """Toxicity model of the documents that are not held out.
+
+    Only the toxic labels mark examples; the labels' toxic share is the prior.
+    """
+    labels = read_table(spark, tables_dir, "labels").where(~held_out() & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    prior = labels.agg(F.avg("toxic")).first()[0] or 0.01
+    docs = read_table(spark, tables_dir, "documents").where(~held_out()).select("doc_id", "text")
+    marked = docs.join(labels.where("toxic = 1"), "doc_id", "left")
+    return toxicity.train(marked, F.col("toxic") == 1, prior)
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document, from its whole text."""
+    model = toxicity_model(spark, tables_dir)
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = docs.withColumn("score", toxicity.toxicity(model, F.col("text")))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
