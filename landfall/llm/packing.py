@@ -177,7 +177,7 @@ def pack_pieces(pieces: DataFrame, ids: Sequence[str], capacity: int = 2048, uni
             found[at] = sequence[row] + (ranks - starts[row]) // per_sequence[row]
         return pd.Series(found)
 
-    runs = -(-sum(histogram.values()) // pieces_per_run) or 1
+    runs = min(1000, -(-sum(histogram.values()) // pieces_per_run)) or 1
     ranked = with_positions(sized, sized.select(units, order), units, F.col(order), [*map(F.col, ids), F.col("start")], runs, rank)
     before = Window.partitionBy("sequence_id").orderBy(order, *ids, "start").rowsBetween(Window.unboundedPreceding, -1)
     return (

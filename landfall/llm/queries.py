@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm import language, toxicity
+from landfall.llm.near_duplicates import near_duplicates
+from landfall.llm.nearest import largest_inner_products
 from landfall.llm.packing import pack_documents
 from landfall.llm.quality import apply_host_rules, measure_documents
+from landfall.llm.repeats import remove_repeats
 from landfall.llm.sharding import shuffle_into_shards
 from landfall.llm.token_counts import count_tokens, read_bytes, tokenizer_file
 from landfall.session import cut_lineage
@@ -91,3 +94,22 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     scored = docs.withColumn("score", toxicity.toxicity(model, F.col("text")))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate group of every document, and the one document to keep."""
+    groups = near_duplicates(read_table(spark, tables_dir, "documents"), id="doc_id", percent=85)
+    return groups.withColumnRenamed("id", "doc_id")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 5 best matches of every fiftieth vector among all others."""
+    rows = read_table(spark, tables_dir, "embeddings")
+    scaled = F.transform(F.col("embedding").cast("array<double>"), lambda x: F.when(F.abs(x) < float("inf"), F.floor(256 * x).cast("double")))
+    return largest_inner_products(rows, "vec_id", scaled, F.col("vec_id") % 50 == 0, k=5)
+
+
+def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages that occur earlier."""
+    kept = remove_repeats(read_table(spark, tables_dir, "documents"), id="doc_id")
+    return kept.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
