@@ -13,6 +13,7 @@ from landfall.llm.quality import apply_host_rules, measure_documents
 from landfall.llm.repeats import remove_repeats
 from landfall.llm.sharding import shuffle_into_shards
 from landfall.llm.token_counts import count_tokens, read_bytes, tokenizer_file
+from landfall.llm.unigram import encode_documents
 from landfall.session import cut_lineage
 from landfall.sources.tables import read_table
 
@@ -113,3 +114,9 @@ def unrepeated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without passages that occur earlier."""
     kept = remove_repeats(read_table(spark, tables_dir, "documents"), id="doc_id")
     return kept.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unigram piece ids of every document, and whether they decode to its text."""
+    model = read_bytes(spark, tokenizer_file("piece_bpe_32k.model"))
+    return encode_documents(read_table(spark, tables_dir, "documents"), ids=["doc_id"], model=model)

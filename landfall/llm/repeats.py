@@ -11,7 +11,7 @@ repeat, and all but its earliest are removed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -95,7 +95,7 @@ def repeated_ranges(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndar
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """``id``, ``begin``, ``end`` of bytes in repeats that occur earlier.
 
-    ``docs`` has a distinct whole number ``id`` and a ``text``.  Spans may
+    ``docs`` begins with a distinct whole number ``id`` and a ``text``.  Spans may
     overlap.  Earlier means a smaller id, or a smaller start in one document.
     """
 
@@ -114,13 +114,15 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 ids = batch.column(0).take(pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found])))
                 yield pa.RecordBatch.from_arrays([ids, pa.array(np.concatenate(found))], ["id", "least"])
 
+    columns = docs.columns
+
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh3_64_intdigest
 
         names = ["least", "content", "id", "begin", "end", "piece"]
         for batch in batches:
-            columns: list[list] = [[] for _ in names]
-            for id, value, wanted in zip(*(c.to_pylist() for c in batch.columns)):
+            cells: list[list] = [[] for _ in names]
+            for id, value, wanted in zip(*(batch.column(c).to_pylist() for c in (0, 1, -1))):
                 if not wanted or not value:
                     continue
                 data = value.encode()
@@ -129,9 +131,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 for key, begin, n in zip(least[kept].tolist(), starts[kept].tolist(), counts[kept].tolist()):
                     piece = data[begin : begin + n + LENGTH - 1]
                     row = (key, xxh3_64_intdigest(piece) - 2**63, id, begin, begin + len(piece), piece)
-                    for column, x in zip(columns, row):
-                        column.append(x)
-            yield pa.RecordBatch.from_arrays([*[pa.array(c, pa.int64()) for c in columns[:5]], pa.array(columns[5], pa.binary())], names)
+                    for cell, x in zip(cells, row):
+                        cell.append(x)
+            yield pa.RecordBatch.from_arrays([*[pa.array(c, pa.int64()) for c in cells[:5]], pa.array(cells[5], pa.binary())], names)
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, _ in whole_runs(batches):
@@ -140,8 +142,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(table.column("id").to_numpy()[of]), pa.array(start + begin), pa.array(start + end)], ["id", "begin", "end"])
 
     repeated = docs.select("text").mapInArrow(hashes, "least long, n long").groupBy("least").agg(F.sum("n").alias("n")).where("n > 1").select("least")
-    wanted = docs.mapInArrow(owners, "id long, least long").join(repeated, "least").groupBy("id").agg(F.collect_list("least").alias("wanted"))
-    found = docs.join(wanted, "id", "left").select("id", "text", "wanted").mapInArrow(
+    wanted = docs.select("id", "text").mapInArrow(owners, "id long, least long").join(repeated, "least").groupBy("id").agg(F.collect_list("least").alias("wanted"))
+    # All columns go along, so that Spark can use this exchange of the texts again when it cuts them.
+    found = docs.join(wanted, "id", "left").select(*columns, "wanted").mapInArrow(
         texts, "least long, content long, id long, begin long, end long, piece binary"
     )
     distinct = found.groupBy("least", "content").agg(F.min(F.struct("id", "begin")).alias("first"), F.any_value("piece").alias("piece"))
@@ -154,20 +157,20 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     return sorted_pieces.mapInArrow(compared, "id long, begin long, end long").union(copies.select("id", "begin", "end"))
 
 
-def remove_repeats(docs: DataFrame, id: str, text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, id: str, text: str = "text", carry: Sequence[str] = ()) -> DataFrame:
     """Every document without the passages that occur earlier.
 
     Removes each byte covered by a string of 100 bytes that also starts earlier
     in the table.  Returns ``id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs
-    of removed bytes) and ``kept``, the remaining bytes.  A null text counts as
-    empty.  ``id`` is a column of distinct whole numbers.
+    of removed bytes), ``kept``, the remaining bytes, and a struct ``carried`` of
+    the columns to ``carry``.  A null text counts as empty.  ``id`` is a column of distinct whole numbers.
     """
-    rows = docs.select(F.col(f"`{id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"))
+    rows = docs.select(F.col(f"`{id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"), F.struct(*carry, F.lit(None).cast("int").alias("_")).alias("carried"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = []
-            for value, spans in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+            for value, spans in zip(batch.column(1).to_pylist(), batch.column(3).to_pylist()):
                 data, kept, at, runs = (value or "").encode(), [], 0, 0
                 for begin, end in sorted((s["begin"], s["end"]) for s in spans or ()):
                     if begin > at or not runs:
@@ -178,9 +181,10 @@ def remove_repeats(docs: DataFrame, id: str, text: str = "text") -> DataFrame:
                 found.append((len(data), len(data) - len(kept), runs, kept))
             columns = list(zip(*found)) or [[], [], [], []]
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *[pa.array(c, k) for c, k in zip(columns, kinds)]], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), *[pa.array(c, k) for c, k in zip(columns, kinds)]], schema.names)
 
+    schema = rows.select("id", "carried").schema
+    for name, kind in (("n_bytes", "long"), ("n_removed", "long"), ("n_spans", "long"), ("kept", "binary")):
+        schema = schema.add(name, kind)
     spans = repeated_spans(rows).groupBy("id").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
-    return rows.join(spans, "id", "left").select("id", "text", "spans").mapInArrow(
-        cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary"
-    )
+    return rows.join(spans, "id", "left").select("id", "text", "carried", "spans").mapInArrow(cut, schema)
