@@ -116,24 +116,35 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     columns = docs.columns
 
-    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Stretches whose hash repeats, each known by a hash of its content."""
         from xxhash import xxh3_64_intdigest
 
-        names = ["least", "content", "id", "begin", "end", "piece"]
         for batch in batches:
-            cells: list[list] = [[] for _ in names]
+            rows = []
             for id, value, wanted in zip(*(batch.column(c).to_pylist() for c in (0, 1, -1))):
                 if not wanted or not value:
                     continue
                 data = value.encode()
-                least, starts, counts, _ = stretches(data)
+                least, starts, counts, inner = stretches(data)
                 kept = np.isin(least, np.array(wanted))
-                for key, begin, n in zip(least[kept].tolist(), starts[kept].tolist(), counts[kept].tolist()):
-                    piece = data[begin : begin + n + LENGTH - 1]
-                    row = (key, xxh3_64_intdigest(piece) - 2**63, id, begin, begin + len(piece), piece)
-                    for cell, x in zip(cells, row):
-                        cell.append(x)
-            yield pa.RecordBatch.from_arrays([*[pa.array(c, pa.int64()) for c in cells[:5]], pa.array(cells[5], pa.binary())], names)
+                for key, begin, n, repeats in zip(*(x[kept].tolist() for x in (least, starts, counts, inner))):
+                    end = begin + n + LENGTH - 1
+                    rows.append((key, xxh3_64_intdigest(data[begin:end]) - 2**63, id, begin, end, repeats))
+            cells = list(zip(*rows)) or [[]] * 6
+            kinds = [pa.int64()] * 5 + [pa.bool_()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(cells, kinds)], ["least", "content", "id", "begin", "end", "inner"])
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The text of the asked stretches."""
+        for batch in batches:
+            rows = []
+            for id, value, asked in zip(*(batch.column(c).to_pylist() for c in (0, 1, -1))):
+                data = value.encode() if asked else b""
+                rows.extend((a["least"], id, a["begin"], data[a["begin"] : a["end"]]) for a in asked or ())
+            cells = list(zip(*rows)) or [[]] * 4
+            kinds = [pa.int64()] * 3 + [pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(cells, kinds)], ["least", "id", "begin", "piece"])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, _ in whole_runs(batches):
@@ -143,18 +154,20 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     repeated = docs.select("text").mapInArrow(hashes, "least long, n long").groupBy("least").agg(F.sum("n").alias("n")).where("n > 1").select("least")
     wanted = docs.select("id", "text").mapInArrow(owners, "id long, least long").join(repeated, "least").groupBy("id").agg(F.collect_list("least").alias("wanted"))
-    # All columns go along, so that Spark can use this exchange of the texts again when it cuts them.
+    # All columns go along, so that Spark can use this exchange of the texts each time it needs them.
     found = docs.join(wanted, "id", "left").select(*columns, "wanted").mapInArrow(
-        texts, "least long, content long, id long, begin long, end long, piece binary"
+        located, "least long, content long, id long, begin long, end long, inner boolean"
     )
-    distinct = found.groupBy("least", "content").agg(F.min(F.struct("id", "begin")).alias("first"), F.any_value("piece").alias("piece"))
-    copies = (
-        found.select("least", "content", "id", "begin", "end")
-        .join(found.groupBy("least", "content").agg(F.min(F.struct("id", "begin")).alias("first")), ["least", "content"])
-        .where(F.struct("id", "begin") != F.col("first"))
+    firsts = found.groupBy("least", "content").agg(F.min(F.struct("id", "begin", "end")).alias("first"), F.max("inner").alias("inner"))
+    copies = found.join(firsts.drop("inner"), ["least", "content"]).where(F.struct("id", "begin", "end") != F.col("first"))
+    # Only different stretches under one hash can share more than what equal stretches do.
+    mixed = firsts.groupBy("least").agg(F.count("*").alias("n"), F.max("inner").alias("any_inner")).where("n > 1 or any_inner")
+    asked = firsts.join(mixed, "least").groupBy("first.id").agg(
+        F.collect_list(F.struct("least", F.col("first.begin").alias("begin"), F.col("first.end").alias("end"))).alias("asked")
     )
-    sorted_pieces = distinct.select("least", "first.id", "first.begin", "piece").repartition("least").sortWithinPartitions("least", "id", "begin")
-    return sorted_pieces.mapInArrow(compared, "id long, begin long, end long").union(copies.select("id", "begin", "end"))
+    texts = docs.join(asked, "id", "left").select(*columns, "asked").mapInArrow(pieces, "least long, id long, begin long, piece binary")
+    by_hash = texts.repartition("least").sortWithinPartitions("least", "id", "begin")
+    return by_hash.mapInArrow(compared, "id long, begin long, end long").union(copies.select("id", "begin", "end"))
 
 
 def remove_repeats(docs: DataFrame, id: str, text: str = "text", carry: Sequence[str] = ()) -> DataFrame:
