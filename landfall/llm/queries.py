@@ -85,8 +85,7 @@ def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityMod
     labels = read_table(spark, tables_dir, "labels").where(~held_out() & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     prior = labels.agg(F.avg("toxic")).first()[0] or 0.01
     docs = read_table(spark, tables_dir, "documents").where(~held_out()).select("doc_id", "text")
-    marked = docs.join(labels.where("toxic = 1"), "doc_id", "left")
-    return toxicity.train(marked, F.col("toxic") == 1, prior)
+    return toxicity.train(docs, labels.where("toxic = 1"), "doc_id", prior)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -90,17 +90,19 @@ def fit(
     return ToxicityModel(words, weights, float(bias))
 
 
-def train(docs: DataFrame, toxic: Column, prior: float, text: str = "text", most_toxic: int = 3000, most_unlabelled: int = 9000) -> ToxicityModel:
+def train(docs: DataFrame, toxic: DataFrame, id: str, prior: float, text: str = "text", most_toxic: int = 3000, most_unlabelled: int = 9000) -> ToxicityModel:
     """Fit on random samples of at most about the given numbers of documents.
 
-    ``toxic`` marks confirmed toxic rows; everything else about a row is
-    unknown.  ``prior`` is the share of toxic documents in all text.  Without
-    toxic rows every score is near 0.
+    ``toxic`` lists the ``id`` of confirmed toxic documents, each once; nothing
+    is known about the others.  ``prior`` is the share of toxic documents in all
+    text.  Without toxic documents every score is near 0.
     """
-    rows = docs.select(F.col(f"`{text}`").alias("text"), F.coalesce(toxic, F.lit(False)).alias("toxic"))
-    total, marked = rows.agg(F.count("*"), F.count_if("toxic")).first()
-    sample = rows.where("toxic").sample(min(1.0, most_toxic / max(1, marked)), seed=3).union(
-        rows.withColumn("toxic", F.lit(False)).sample(min(1.0, most_unlabelled / max(1, total)), seed=4)
+    # The sample is drawn before the join, so that it is small enough to send to every task.
+    chosen = toxic.select(id).sample(min(1.0, most_toxic / max(1, toxic.count())), seed=3)
+    unlabelled = docs.sample(min(1.0, most_unlabelled / max(1, docs.count())), seed=4)
+    body = F.col(f"`{text}`").alias("text")
+    sample = docs.join(F.broadcast(chosen), id, "left_semi").select(body, F.lit(True).alias("toxic")).union(
+        unlabelled.select(body, F.lit(False).alias("toxic"))
     )
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
