@@ -127,55 +127,55 @@ def default_rules(
     prefix_ok = F.coalesce(F.substring(event_id, 1, 1) == "e", F.lit(False))
     number_ok = F.coalesce(event_id.rlike(EVENT_ID_NUMBER), F.lit(False))
     amount_code = amount_sign_code(c(EVENT_NORM), c(AMOUNT_VALUE))
-    got_amount = F.concat(F.lit(", got amount "), _quoted(c("amount")))
+    got_amount = F.concat(F.lit("; amount is "), _quoted(c("amount")))
     listed = ", ".join(sorted(allowed))
     return [
         Rule(
             "missing_keys",
             any_key_missing(c("present_keys"), required),
-            F.concat(F.lit("Missing required keys: ["), F.array_join(missing, ", "), F.lit("]")),
+            F.concat(F.lit("record lacks "), F.array_join(missing, " and ")),
         ),
-        Rule("event_empty", event_empty_fails(c(EVENT_NORM)), F.lit("event must be a non-empty string")),
+        Rule("event_empty", event_empty_fails(c(EVENT_NORM)), F.lit("no event name")),
         Rule(
             "event_id_prefix",
             ~prefix_ok,
-            F.concat(F.lit("event_id "), _quoted(event_id), F.lit(" must start with 'e'")),
+            F.concat(F.lit("event_id "), _quoted(event_id), F.lit(" does not begin with a lower-case e")),
         ),
         Rule(
             "event_id_number",
             ~number_ok,
-            F.concat(F.lit("event_id "), _quoted(event_id), F.lit(" must be 'e' followed by an integer")),
+            F.concat(F.lit("event_id "), _quoted(event_id), F.lit(" has no whole number after its e")),
         ),
         Rule(
             "event_not_allowed",
             event_domain_fails(c(EVENT_NORM), allowed),
-            F.concat(F.lit("event "), _quoted(c(EVENT_NORM)), F.lit(f" not in allowed [{listed}]")),
+            F.concat(F.lit("event "), _quoted(c(EVENT_NORM)), F.lit(f" is none of: {listed}")),
         ),
         Rule(
             "purchase_amount",
             F.coalesce(amount_code == "purchase_amount", F.lit(False)),
-            F.concat(F.lit("purchase must have amount > 0"), got_amount),
+            F.concat(F.lit("a purchase needs a positive amount"), got_amount),
         ),
         Rule(
             "view_amount",
             F.coalesce(amount_code == "view_amount", F.lit(False)),
-            F.concat(F.lit("view must have amount == 0"), got_amount),
+            F.concat(F.lit("a view needs a zero amount"), got_amount),
         ),
         Rule(
             "refund_amount",
             F.coalesce(amount_code == "refund_amount", F.lit(False)),
-            F.concat(F.lit("refund must have amount < 0"), got_amount),
+            F.concat(F.lit("a refund needs a negative amount"), got_amount),
         ),
         Rule(
             "user_id_format",
             user_id_fails(c("user_id")),
-            F.concat(F.lit("user_id "), _quoted(c("user_id")), F.lit(" must be 'u' followed by digits")),
+            F.concat(F.lit("user_id "), _quoted(c("user_id")), F.lit(" is not a lower-case u and digits")),
         ),
-        Rule("ts_format", c(TS_LOCAL).isNull(), F.concat(F.lit("invalid ts format: "), _quoted(c("ts")))),
+        Rule("ts_format", c(TS_LOCAL).isNull(), F.concat(F.lit("unreadable event time: "), _quoted(c("ts")))),
         Rule(
             "ts_no_offset",
             c(TS_OFFSET).isNull(),
-            F.concat(F.lit("ts must include a UTC offset (such as +07:00 or Z): "), _quoted(c("ts"))),
+            F.concat(F.lit("event time without an offset from UTC: "), _quoted(c("ts"))),
         ),
     ]
 

@@ -111,12 +111,12 @@ def written_minute(local: Column) -> Column:
 
 def instant(local: Column, offset: Column) -> Column:
     """TIMESTAMP of a written wall clock at its offset; null without an offset."""
-    seconds = F.call_function("date_part", F.lit("SECOND"), local)
-    made = F.call_function(
+    utc = utc_clock(local, offset)
+    seconds = F.call_function("date_part", F.lit("SECOND"), utc)
+    return F.call_function(
         "try_make_timestamp",
-        F.year(local), F.month(local), F.dayofmonth(local), F.hour(local), F.minute(local), seconds, offset,
+        F.year(utc), F.month(utc), F.dayofmonth(utc), F.hour(utc), F.minute(utc), seconds, F.lit("UTC"),
     )
-    return F.when(local.isNotNull() & offset.isNotNull(), made)
 
 
 def instant_lenient(local: Column, offset: Column) -> Column:
@@ -138,11 +138,18 @@ def instant_strict(local: Column, offset: Column, ts: Column) -> Column:
 
 def zone_clock(local: Column, offset: Column, zone: str = DEFAULT_ZONE) -> Column:
     """The wall clock (TIMESTAMP_NTZ) that the instant shows in ``zone``."""
-    return F.when(offset.isNotNull(), F.convert_timezone(offset, F.lit(zone), local))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_clock(local, offset))
 
 
 def utc_clock(local: Column, offset: Column) -> Column:
-    return zone_clock(local, offset, "UTC")
+    """The written wall clock less its offset; null without an offset.
+
+    Spark's own zones end at 18 hours from UTC, written offsets at 23:59, so
+    the offset is taken off as an interval.
+    """
+    minutes = F.substring(offset, 2, 2).cast("int") * 60 + F.substring(offset, 5, 2).cast("int")
+    signed = F.when(offset.startswith("-"), -minutes).otherwise(minutes)
+    return local - F.make_dt_interval(mins=signed)
 
 
 def ntz_date_text(ntz: Column) -> Column:

@@ -52,10 +52,10 @@ def persisted(df: DataFrame) -> Iterator[DataFrame]:
 
 
 def keep_raw_for_rejects(annotated: DataFrame, line_col: str = "line") -> DataFrame:
-    """Null the raw line of valid rows before persisting.
+    """Null the raw line of valid rows where only rejects are written raw.
 
-    Only rejects are written raw (to the quarantine), so a persisted table
-    need not hold the raw text of valid rows, which is most of its size.
+    The raw text is most of a row's size, and neither the dedupe shuffle nor
+    a persisted table then moves or holds it.
     """
     if line_col not in annotated.columns:
         return annotated
@@ -111,9 +111,9 @@ def validated_purchase_totals(records: DataFrame, out_dir: str, quarantine_path:
     unchanged and without a reason.  Writes ``purchase_totals`` and
     ``validation_summary`` under ``out_dir``.
     """
-    judged = first_copies_judged(records)
-    needed = [c for c in ("ok", "error_code", "user_id", "event", "amount", "line") if c in judged.columns]
-    annotated = keep_raw_for_rejects(judged.select(*needed))
+    judged = keep_raw_for_rejects(validate_annotate(records))
+    needed = ("ok", "error_code", "event_id", "user_id", "event", "amount", "line", "file_name", "line_no", "seq")
+    annotated = dedupe_keep_first(judged.select(*[c for c in needed if c in judged.columns]))
     with persisted(annotated):
         _reject_sink(annotated.where(~F.col("ok")), quarantine_path, "append")
         summary = _write_report(validation_summary(annotated), f"{out_dir}/validation_summary")
@@ -141,7 +141,8 @@ def csv_validated_purchase_totals(csv_records: DataFrame, out_dir: str, quaranti
     shaped = csv_records_for_validation(csv_records)
     annotated = first_copies_judged(shaped, key="_dedupe_key", order=["file_name", "record_no"]).drop("_dedupe_key")
     with persisted(annotated):
-        _reject_sink(annotated.where(~F.col("ok")), quarantine_path, "append")
+        scanned = [c for c in csv_records.columns if c not in ("file_name", "received_at", "record_no")]
+        sinks.quarantine_records(annotated.where(~F.col("ok")), quarantine_path, "append", scanned)
         summary = _write_report(validation_summary(annotated), f"{out_dir}/validation_summary")
         totals = _write_report(purchase_totals(annotated), f"{out_dir}/purchase_totals")
     return PurchaseTotals(totals, summary)
@@ -159,7 +160,7 @@ def batch_load(records: DataFrame, events_path: str, quarantine_path: str, repor
     dates.  The quarantine is replaced only when there are rejects; nothing
     is loaded when no row is valid.  Returns one row of counts.
     """
-    annotated = keep_raw_for_rejects(add_date_prefix(first_copies_judged(records)))
+    annotated = add_date_prefix(first_copies_judged(records))
     with persisted(annotated):
         counts = _write_report(
             annotated.agg(
@@ -175,7 +176,7 @@ def batch_load(records: DataFrame, events_path: str, quarantine_path: str, repor
             _reject_sink(rejects, quarantine_path, "overwrite")
         valid = annotated.where(F.col("ok"))
         if not valid.isEmpty():
-            loaded = sinks.drop_helpers(valid, keep=("seq",)).drop("ok", "error_code", "error_type", "message")
+            loaded = sinks.loadable(valid, keep=("seq",))
             sinks.sink_parquet_batch_date(loaded, events_path)
     return counts.select("total_records", "after_dedupe", "valid_records", "invalid_records")
 
@@ -188,7 +189,7 @@ def route_by_date(records: DataFrame, valid_path: str, quarantine_path: str, out
     raw lines under ``date=…``.  A null ingest date routes to
     ``date=unknown``.  Returns rows per (zone, date) written in this run.
     """
-    annotated = keep_raw_for_rejects(add_ingest_date(validate_annotate(records)))
+    annotated = add_ingest_date(validate_annotate(records))
     routed = annotated.withColumns(
         {
             "date": F.coalesce(F.col("ingest_date").cast("string"), F.lit(sinks.UNKNOWN_DATE)),
@@ -197,7 +198,7 @@ def route_by_date(records: DataFrame, valid_path: str, quarantine_path: str, out
     )
     with persisted(routed):
         report = _write_report(routed.groupBy("zone", "date").agg(F.count(F.lit(1)).alias("rows")), f"{out_dir}/route_report")
-        valid = sinks.drop_helpers(routed.where(F.col("ok"))).drop("ok", "error_code", "error_type", "message", "zone")
+        valid = sinks.loadable(routed.where(F.col("ok"))).drop("zone")
         sinks.sink_parquet_partitioned(valid, valid_path, ["date"], "overwrite")
         sinks.quarantine_by_date(routed.where(~F.col("ok")), quarantine_path, "date")
     return report
@@ -211,7 +212,7 @@ def hourly_load(records: DataFrame, out_path: str, quarantine_path: str, report_
     in the files as text.  Writes ``load_report`` (total, deduped, valid and
     partition counts) and returns rows per partition written.
     """
-    annotated = keep_raw_for_rejects(first_copies_judged(records, keep_derived=True))
+    annotated = first_copies_judged(records, keep_derived=True)
     with persisted(annotated):
         valid = enrich_datetime(annotated.where(F.col("ok")), zone)
         _reject_sink(annotated.where(~F.col("ok")), quarantine_path, "append")
@@ -232,7 +233,7 @@ def hourly_load(records: DataFrame, out_path: str, quarantine_path: str, report_
             ),
             f"{report_dir}/load_report",
         )
-        files = sinks.drop_helpers(valid).drop("ok", "error_code", "error_type", "message")
+        files = sinks.loadable(valid)
         sinks.sink_parquet_by_date_hour(files, out_path)
     return report
 
@@ -246,7 +247,7 @@ def backfill_day(records: DataFrame, day: str, out_path: str, report_dir: str, z
     that no longer has rows disappears) and other dates are untouched.
     """
     rows = valid_enriched(records, zone).where(F.col("event_date") == F.lit(day))
-    files = sinks.drop_helpers(rows).drop("ok", "error_code", "error_type", "message")
+    files = sinks.loadable(rows)
     with persisted(files):
         report = _write_report(
             files.groupBy(F.col("event_date").alias("date"), F.col("event_hour").alias("hour")).agg(
@@ -300,7 +301,7 @@ def daily_export(records: DataFrame, out_path: str, report_dir: str) -> DataFram
             dated.groupBy(F.col("event_date").alias("date")).agg(F.count(F.lit(1)).alias("rows")),
             f"{report_dir}/export_report",
         )
-        sinks.sink_parquet_by_date(sinks.drop_helpers(dated), out_path, "event_date")
+        sinks.sink_parquet_by_date(sinks.loadable(dated), out_path, "event_date")
     return report
 
 
@@ -314,16 +315,16 @@ def purchase_counts_report(records: DataFrame, out_dir: str) -> DataFrame:
     The per-user part counts raw exact purchases before dedupe (copies each
     count) and is written to ``purchase_by_user``.
     """
-    deduped = dedupe_keep_first(records)
+    marked = mark_first_copies(records)
     exact = exact_event("purchase")
     _write_report(
         records.where(exact).groupBy("user_id").agg(F.count(F.lit(1)).alias("purchase_count")),
         f"{out_dir}/purchase_by_user",
     )
-    return records.agg(F.count(F.lit(1)).alias("total_records")).select(
-        "total_records",
-        deduped.agg(F.count(F.lit(1))).scalar().alias("after_dedupe"),
-        deduped.agg(sum_or_zero(F.when(exact, amount_value()))).scalar().alias("purchase_total"),
+    return marked.agg(
+        F.count("*").alias("total_records"),
+        F.count_if("is_first").alias("after_dedupe"),
+        sum_or_zero(F.when(exact & F.col("is_first"), amount_value())).alias("purchase_total"),
     )
 
 
@@ -333,17 +334,17 @@ def purchase_report(records: DataFrame, out_dir: str) -> DataFrame:
     Dedupe first, then filter: a view followed by a purchase with the same id
     drops the purchase.  Per-user sums go to ``purchase_by_user``.
     """
-    deduped = dedupe_keep_first(records)
-    purchases = deduped.where(exact_event("purchase"))
+    marked = mark_first_copies(records)
+    purchase = exact_event("purchase") & F.col("is_first")
     _write_report(
-        purchases.groupBy("user_id").agg(F.sum(amount_value()).alias("purchase_total")),
+        marked.where(purchase).groupBy("user_id").agg(F.sum(amount_value()).alias("purchase_total")),
         f"{out_dir}/purchase_by_user",
     )
-    return records.agg(F.count(F.lit(1)).alias("total_records")).select(
-        "total_records",
-        deduped.agg(F.count(F.lit(1))).scalar().alias("after_dedupe"),
-        purchases.agg(F.count(F.lit(1))).scalar().alias("purchase_records"),
-        purchases.agg(sum_or_zero(amount_value())).scalar().alias("total_purchase"),
+    return marked.agg(
+        F.count("*").alias("total_records"),
+        F.count_if("is_first").alias("after_dedupe"),
+        F.count_if(purchase).alias("purchase_records"),
+        sum_or_zero(F.when(purchase, amount_value())).alias("total_purchase"),
     )
 
 

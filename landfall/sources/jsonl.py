@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.text import is_blank
-from landfall.sources.tables import spread_small_input
 
 # The event fields read from every record, in output order.
 EVENT_FIELDS = ("event_id", "user_id", "event", "amount", "ts")
@@ -33,6 +32,31 @@ ORDER_COLUMNS = ("file_name", "line_no")
 
 _PARSE_SCHEMA = "event_id STRING, user_id STRING, event STRING, amount STRING, ts VARIANT"
 
+# Numbers of the event fields.  A quote inside a JSON string is escaped, so an
+# unescaped name before a colon is always a key.
+_NUMBER_FIELD = r'(?<!\\)"(event_id|user_id|event|amount)"(\s*:\s*)(-?[0-9][-+.0-9eE]*)'
+_NUMBER_TIME = r'(?<!\\)"ts"(\s*:\s*)(-?[0-9][-+.0-9eE]*)'
+
+
+def _spelled(raw: Column) -> Column:
+    """The line with numbers of event fields as text, so that parsing keeps their spelling.
+
+    A numeric ``ts`` becomes an object around its text, which tells it from a string.
+    """
+    fields = F.regexp_replace(raw, _NUMBER_FIELD, '"$1"$2"$3"')
+    return F.regexp_replace(fields, _NUMBER_TIME, '"ts"$1{"number":"$2"}')
+
+
+def is_one_object(raw: Column) -> Column:
+    """Whether the whole line is one JSON object, with nothing after it."""
+    alone = F.json_array_length(F.concat(F.lit("["), raw, F.lit("]"))) == 1
+    return F.coalesce(alone, F.lit(False)) & F.json_object_keys(raw).isNotNull()
+
+
+def extra_fields(raw: Column) -> Column:
+    """The record's other fields by name, objects and arrays as JSON text."""
+    return F.map_filter(F.from_json(raw, "MAP<STRING, STRING>"), lambda key, _: ~key.isin(*EVENT_FIELDS))
+
 
 def _present_keys(keys: Column, fields: Sequence[str] = EVENT_FIELDS) -> Column:
     # array_intersect keeps the order of its first argument and runs in
@@ -49,14 +73,14 @@ def scan_jsonl(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """
     raw = F.col(line_col)
     keys = F.json_object_keys(raw)
-    guarded = spread_small_input(lines).where(~F.coalesce(is_blank(raw), F.lit(False))).where(
+    guarded = lines.where(~F.coalesce(is_blank(raw), F.lit(False))).where(
         F.when(
-            keys.isNull(),
+            ~is_one_object(raw),
             F.raise_error(F.concat(F.lit("malformed JSON line, not one object: "), F.substring(raw, 1, 200))),
         ).otherwise(F.lit(True))
     )
     parsed = guarded.withColumns(
-        {"_j": F.from_json(raw, _PARSE_SCHEMA, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}),
+        {"_j": F.from_json(_spelled(raw), _PARSE_SCHEMA, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}),
          "present_keys": _present_keys(keys)}
     )
     ts_var = F.col("_j.ts")
@@ -66,7 +90,7 @@ def scan_jsonl(lines: DataFrame, line_col: str = "line") -> DataFrame:
             "user_id": F.col("_j.user_id"),
             "event": F.col("_j.event"),
             "amount": F.col("_j.amount"),
-            "ts": F.try_variant_get(ts_var, "$", "string"),
+            "ts": F.coalesce(F.try_variant_get(ts_var, "$.number", "string"), F.try_variant_get(ts_var, "$", "string")),
             "ts_is_string": F.coalesce(F.schema_of_variant(ts_var) == "STRING", F.lit(False)),
         }
     ).drop("_j")

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from landfall.functions.columns import DERIVED_COLUMNS
 from landfall.sources.csv import scan_csv
-from landfall.sources.jsonl import EVENT_FIELDS
+from landfall.sources.jsonl import EVENT_FIELDS, extra_fields
 
 # Engine columns that never reach an output file.
 HELPER_COLUMNS = ("seq", "present_keys", "ts_is_string", "line", "_rn", *DERIVED_COLUMNS)
@@ -30,6 +30,17 @@ def drop_helpers(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return df.drop(*[c for c in HELPER_COLUMNS if c in df.columns and c not in keep])
 
 
+def loadable(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Rows as tables store them: all fields of the record, no helpers, no verdict.
+
+    Fields beyond the event fields, whatever their names, go to the map
+    ``extra_fields``.
+    """
+    if "line" in df.columns:
+        df = df.withColumn("extra_fields", extra_fields(F.col("line")))
+    return drop_helpers(df, keep).drop("ok", "error_code", "error_type", "message")
+
+
 def sink_jsonl(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write JSON Lines: UTF-8, non-ASCII unescaped, nulls as explicit ``null``."""
     df.write.mode(mode).option("ignoreNullFields", "false").option("encoding", "UTF-8").json(path)

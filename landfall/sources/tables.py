@@ -12,19 +12,3 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(base_dir, name))
-
-
-def spread_small_input(df: DataFrame, per_core: int = 2) -> DataFrame:
-    """Round-robin a scan that has fewer splits than the cluster has cores.
-
-    A small table stored in few row groups scans in few tasks, and the JSON
-    parse that follows would run on those tasks alone.  Large inputs already
-    have many splits and pass through unchanged, so no shuffle is added
-    where the scan is parallel.
-    """
-    if df.isStreaming:
-        return df
-    wanted = max(1, df.sparkSession.sparkContext.defaultParallelism * per_core)
-    if df.rdd.getNumPartitions() >= df.sparkSession.sparkContext.defaultParallelism:
-        return df
-    return df.repartition(wanted)
