@@ -109,63 +109,67 @@ def forest_regions(sets: DataFrame, crowd: int) -> DataFrame:
     return found.union(trees.select(F.xxhash64("region", chunk).alias("region"), "id"))
 
 
-def alike(signature: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a region that may be similar, as two arrays of row numbers.
+def alike(signature: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of a region that may be similar, and in how many hashes they agree.
 
-    Agreement counts lie 4.5 standard errors or less below the wanted
-    similarity.  Pairs that lie as far above it only need to connect their
-    documents, so a spanning forest stands for them.
+    Agreement lies at most 4.5 standard errors below the wanted similarity.
     """
     wanted = percent / 100
-    bounds = lambda n, side: wanted * n + side * 4.5 * np.sqrt(n * wanted * (1 - wanted))
+    least = lambda n: wanted * n - 4.5 * np.sqrt(n * wanted * (1 - wanted))
     left, right, agreed = [], [], []
     for start in range(0, len(sizes), 64):
         block = slice(start, start + 64)
-        quick = (signature[block, None, :64] == signature[None, start:, :64]).sum(axis=2, dtype=np.uint8) >= bounds(64, -1)
+        quick = (signature[block, None, :64] == signature[None, start:, :64]).sum(axis=2, dtype=np.uint8) >= least(64)
         low, high = np.minimum(sizes[block, None], sizes[None, start:]), np.maximum(sizes[block, None], sizes[None, start:])
         a, b = np.nonzero(quick & (100 * low >= percent * high))
         a, b = a[a < b] + start, b[a < b] + start
         count = (signature[a] == signature[b]).sum(axis=1)
-        near = count >= bounds(HASHES, -1)
+        near = count >= least(HASHES)
         left.append(a[near]), right.append(b[near]), agreed.append(count[near])
-    a, b, count = map(np.concatenate, (left, right, agreed))
-    sure = count >= bounds(HASHES, 1)
-    if not sure.any():
-        return a, b
-    parent = list(range(len(sizes)))
+    return np.concatenate(left), np.concatenate(right), np.concatenate(agreed)
+
+
+def spanning(size: int, left: np.ndarray, right: np.ndarray, agreed: np.ndarray) -> np.ndarray:
+    """The pairs, best first, that connect what no better pair connects."""
+    parent, kept = list(range(size)), []
 
     def root(x: int) -> int:
         while parent[x] != x:
             parent[x] = x = parent[parent[x]]
         return x
 
-    keep = np.zeros(len(a), bool)
-    for i in np.flatnonzero(sure).tolist():
-        x, y = root(int(a[i])), root(int(b[i]))
+    for i in np.argsort(-agreed, kind="stable").tolist():
+        x, y = root(int(left[i])), root(int(right[i]))
         if x != y:
-            parent[x], keep[i] = y, True
-    roots = np.array([root(x) for x in range(len(sizes))])
-    keep |= ~sure & (roots[a] != roots[b])
-    return a[keep], b[keep]
+            parent[x] = y
+            kept.append(i)
+    return np.array(kept, np.int64)
 
 
 def candidate_pairs(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs ``a < b`` whose signatures agree, within any region."""
+    """Distinct pairs ``a < b`` whose signatures agree, within any region.
+
+    If ``sets`` has a ``group``, these are all pairs between groups.  Otherwise
+    they are the best pairs that connect each region.
+    """
+    grouped = "group" in sets.columns
 
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, starts in whole_runs(batches):
             ids, sizes = (table.column(c).to_numpy() for c in ("id", "n_shingles"))
+            groups = table.column("group").to_numpy() if grouped else None
             signature = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(-1, HASHES)
-            left, right = [], []
+            left, right = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
             for start, end in zip(starts, np.append(starts[1:], len(ids))):
-                if end - start > 1:
-                    a, b = alike(signature[start:end], sizes[start:end], percent)
-                    left.append(ids[start:end][a]), right.append(ids[start:end][b])
-            if left:
-                a, b = np.concatenate(left), np.concatenate(right)
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-
-    rows = regions.join(sets.select("id", "n_shingles", "signature"), "id").select("region", "id", "n_shingles", "signature")
+                if end - start < 2 or grouped and (groups[start:end] == groups[start]).all():
+                    continue
+                a, b, agreed = alike(signature[start:end], sizes[start:end], percent)
+                kept = groups[start:end][a] != groups[start:end][b] if grouped else spanning(end - start, a, b, agreed)
+                left.append(ids[start:end][a[kept]]), right.append(ids[start:end][b[kept]])
+            a, b = np.concatenate(left), np.concatenate(right)
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+    rows = regions.join(sets.drop("set_id", "path"), "id").select("region", "id", "n_shingles", "signature", *["group"] * grouped)
     return rows.repartition("region").sortWithinPartitions("region").mapInArrow(paired, "a long, b long").where("a < b").distinct()
 
 
@@ -202,9 +206,16 @@ def near_duplicates(docs: DataFrame, id: str, text: str = "text", percent: int =
         F.min("id").alias("id"), *[F.any_value(c).alias(c) for c in ("n_shingles", "signature", "path")]
     )
     sets = cut_lineage(sets)
-    pairs = cut_lineage(candidate_pairs(forest_regions(sets, crowd), sets, percent))
-    links = confirmed_links(pairs, docs, id, text, percent)
-    groups = connected_components(links, "a", "b")
+    regions = forest_regions(sets, crowd)
+
+    def links(among: DataFrame) -> DataFrame:
+        return confirmed_links(cut_lineage(candidate_pairs(regions, among, percent)), docs, id, text, percent)
+
+    # The best pairs connect most of every group.  Only pairs between the groups
+    # found so far can add anything, so large groups never meet in all pairs.
+    groups = connected_components(links(sets), "a", "b")
+    grouped = sets.join(groups, F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "id")).drop("node", "component")
+    groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links(grouped)), "a", "b")
     of_set = sets.join(groups, F.col("id") == F.col("node"), "left").select("set_id", F.coalesce("component", "id").alias("group"))
     return signed.join(of_set, "set_id", "left").select(
         "id", "n_shingles", F.coalesce("group", "id").alias("component_id"), (F.coalesce("group", "id") == F.col("id")).alias("kept")
