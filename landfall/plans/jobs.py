@@ -37,6 +37,7 @@ from landfall.operators.enrich import (
 )
 from landfall.operators.profile import null_counts
 from landfall.operators.validation import validate_annotate, validation_summary
+from landfall.session import path_exists
 from landfall.sources import sinks
 from landfall.sources.jsonl import EVENT_FIELDS, scan_jsonl
 
@@ -556,14 +557,19 @@ def quarantine_recheck(quarantine: DataFrame) -> DataFrame:
 CLEAN_TABLE_COLUMNS = ("event_id", "user_id", "event", "amount", "ts", "event_date", "event_hour", "loaded_at")
 
 
-def clean_table_upsert(target: DataFrame, records: DataFrame, out_path: str, loaded_at=None, zone: str = TS.DEFAULT_ZONE) -> DataFrame:
+def clean_table_upsert(target: DataFrame, records: DataFrame, table_path: str, loaded_at=None, zone: str = TS.DEFAULT_ZONE) -> DataFrame:
     """Merge valid enriched first copies into the clean table; stored rows win.
 
-    The merged table holds one row per event_id: the stored row with the
-    earliest ``loaded_at`` when the id is already stored, else the new row.
-    Re-running the merge changes nothing.  Stored ids are matched with an
-    anti join, so the target is never gathered per key beyond its own dedupe.
+    ``target`` fills the table at ``table_path`` when that does not exist yet,
+    with the earliest ``loaded_at`` of each event_id.  The merge then adds rows
+    only for ids that the table lacks, and writes only to their dates, so
+    running it again changes nothing.
     """
+    spark = target.sparkSession
+    if not path_exists(spark, table_path):
+        stored = dedupe_keep_first(target.select(*CLEAN_TABLE_COLUMNS), key="event_id", order=["loaded_at"])
+        sinks.sink_parquet_by_date(stored, table_path, "event_date")
+    table = spark.read.parquet(table_path).select(*CLEAN_TABLE_COLUMNS)
     stamp = F.current_timestamp() if loaded_at is None else F.lit(loaded_at).cast("timestamp")
     incoming = parse_timestamps(valid_enriched(records, zone), "offset", "_instant").select(
         "event_id",
@@ -575,9 +581,6 @@ def clean_table_upsert(target: DataFrame, records: DataFrame, out_path: str, loa
         "event_hour",
         stamp.alias("loaded_at"),
     )
-    stored = dedupe_keep_first(target.select(*CLEAN_TABLE_COLUMNS), key="event_id", order=["loaded_at"])
-    added = incoming.join(stored.select("event_id"), "event_id", "left_anti")
-    merged = stored.unionByName(added)
-    merged.write.mode("overwrite").parquet(out_path)
-    return target.sparkSession.read.parquet(out_path)
-
+    added = incoming.join(table.select("event_id"), "event_id", "left_anti")
+    sinks.sink_parquet_by_date(added, table_path, "event_date", mode="append")
+    return spark.read.parquet(table_path).select(*CLEAN_TABLE_COLUMNS)

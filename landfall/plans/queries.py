@@ -454,7 +454,9 @@ def daily_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clean_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = read_table(spark, tables_dir, "processed_events")
-    return J.clean_table_upsert(target, feed(spark, tables_dir), output_path(spark, "clean_table_upsert", "events"))
+    # Each source of tables has a clean table of its own, which later runs merge into.
+    source = uuid.uuid5(uuid.NAMESPACE_URL, tables_dir).hex
+    return J.clean_table_upsert(target, feed(spark, tables_dir), output_path(spark, "clean_table_upsert", source))
 
 
 def quarantine_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,38 +1,32 @@
-"""A small JSON Lines feed with hand-worked expected results.
+"""A small JSON Lines feed, made up for the tests, with hand-worked results.
 
-Thirteen records and two blank lines: mixed case, a conflicting duplicate
-(e008, whose first copy is later in time), a bad id prefix (ae09) and a bad
-user id (uu).  All times are January 2026 at +07:00.
+Ten records and two blank lines.  e22 comes again with another user, amount and
+earlier time; e23 has an upper-case event name; x26 has a bad id and e27 a bad
+user.  Seven first copies are valid.  Every record also has a session and props.
 """
 
 from __future__ import annotations
 
 import json
 
-# (event_id, user_id, event, amount, day, time)
 SAMPLE = [
-    ("e001", "u1", "Purchase", 120.5, 11, "09:05"),
-    ("e002", "u1", "Purchase", 120.5, 11, "09:05"),
-    ("e003", "u2", "purchase", 75, 11, "09:05"),
-    ("e004", "u2", "purchase", 75, 11, "09:05"),
-    ("e005", "u1", "purchase", 30, 13, "10:01"),
-    ("e006", "u3", "refund", -30, 17, "10:10"),
-    ("e007", "u3", "purchase", 200, 14, "10:12"),
-    ("e008", "u3", "purchase", 200, 12, "10:12"),
-    ("e008", "u3", "purchase", 200, 11, "10:12"),
-    ("e009", "u2", "purchase", 15, 10, "11:00"),
-    ("ae09", "u2", "purchase", 15, 10, "11:00"),
-    ("e010", "u2", "purchase", 15, 13, "11:00"),
-    ("e011", "uu", "purchase", 15, 13, "11:00"),
+    ("e21", "u7", "view", 0, "2026-01-05T08:15:00+07:00"),
+    ("e22", "u7", "purchase", 49.5, "2026-01-05T08:15:20+07:00"),
+    ("e23", "u8", "PURCHASE", 12, "2026-01-05T08:40:00+07:00"),
+    ("e24", "u8", "purchase", 60, "2026-01-06T23:30:00+07:00"),
+    ("e22", "u9", "purchase", 80, "2026-01-04T10:00:00+07:00"),
+    ("e25", "u9", "refund", -15, "2026-01-06T23:45:00+07:00"),
+    ("x26", "u9", "purchase", 5, "2026-01-07T12:00:00+07:00"),
+    ("e27", "guest", "purchase", 9, "2026-01-07T12:05:00+07:00"),
+    ("e28", "u8", "purchase", 30.5, "2026-01-07T12:10:00+07:00"),
+    ("e29", "u7", "view", 0, "2026-01-08T00:05:00+07:00"),
 ]
 
 
 def sample_lines() -> list[str]:
-    out = [
-        json.dumps({"event_id": e, "user_id": u, "event": ev, "amount": a, "ts": f"2026-01-{d:02d}T{t}:00+07:00"})
-        for e, u, ev, a, d, t in SAMPLE
-    ]
-    return out + ["", "   "]
+    names = ("event_id", "user_id", "event", "amount", "ts")
+    records = [dict(zip(names, row)) | {"session_id": f"s-{row[0]}", "props": {"page": i}} for i, row in enumerate(SAMPLE)]
+    return [json.dumps(r) for r in records] + ["", "   "]
 
 
 def write_sample_tables(spark, folder: str, lines: list[str] | None = None) -> str:

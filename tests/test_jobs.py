@@ -29,25 +29,25 @@ def _as_dict(df, key, value):
 def test_validated_purchase_totals_on_sample(spark, sample_dir, scratch_dir):
     records = Q.feed(spark, sample_dir)
     result = J.validated_purchase_totals(records, f"{scratch_dir}/out", f"{scratch_dir}/quarantine")
-    assert _as_dict(result.totals, "user_id", "purchase_total") == {"u1": 30.0, "u2": 180.0, "u3": 400.0}
-    assert _as_dict(result.summary, "outcome", "records") == {"valid": 10, "event_id_prefix": 1, "user_id_format": 1}
+    assert _as_dict(result.totals, "user_id", "purchase_total") == {"u7": 49.5, "u8": 90.5}
+    assert _as_dict(result.summary, "outcome", "records") == {"valid": 7, "event_id_prefix": 1, "user_id_format": 1}
     quarantined = spark.read.text(f"{scratch_dir}/quarantine").collect()
-    assert sorted(json.loads(r.value)["event_id"] for r in quarantined) == ["ae09", "e011"]
+    assert sorted(json.loads(r.value)["event_id"] for r in quarantined) == ["e27", "x26"]
     J.validated_purchase_totals(records, f"{scratch_dir}/out", f"{scratch_dir}/quarantine")
     assert spark.read.text(f"{scratch_dir}/quarantine").count() == 4
 
 
 def test_reports_on_sample(spark, sample_dir):
     report = Q.purchase_report(spark, sample_dir).collect()[0]
-    assert (report.total_records, report.after_dedupe, report.purchase_records, report.total_purchase) == (13, 12, 9, 640.0)
+    assert (report.total_records, report.after_dedupe, report.purchase_records, report.total_purchase) == (10, 9, 5, 154.0)
     counts = Q.purchase_counts_report(spark, sample_dir).collect()[0]
-    assert (counts.total_records, counts.after_dedupe, counts.purchase_total) == (13, 12, 640.0)
+    assert (counts.total_records, counts.after_dedupe, counts.purchase_total) == (10, 9, 154.0)
     impact = Q.dedupe_impact(spark, sample_dir).collect()[0]
-    assert (impact.total_before, impact.total_after) == (840.0, 640.0)
+    assert (impact.total_before, impact.total_after) == (234.0, 154.0)
     stats = {r.user_id: (r.purchase_count, r.purchase_total) for r in Q.user_event_stats(spark, sample_dir).collect()}
-    assert stats == {"u1": (3, 271.0), "u2": (5, 195.0), "u3": (2, 400.0), "uu": (1, 15.0)}
+    assert stats == {"u7": (1, 49.5), "u8": (3, 102.5), "u9": (1, 5.0), "guest": (1, 9.0)}
     minutes = Q.count_by_minute(spark, sample_dir).collect()
-    assert len(minutes) == 8 and max(r.records for r in minutes) == 4
+    assert len(minutes) == 9 and max(r.records for r in minutes) == 2
 
 
 def test_hourly_load_layout_and_rerun(spark, sample_dir, scratch_dir):
@@ -55,33 +55,33 @@ def test_hourly_load_layout_and_rerun(spark, sample_dir, scratch_dir):
     out = f"{scratch_dir}/hourly"
     report = J.hourly_load(records, out, f"{scratch_dir}/q", f"{scratch_dir}/reports")
     parts = {(r.date, r.hour): r.rows for r in report.collect()}
-    assert sum(parts.values()) == 10 and len(parts) == 7 and parts[("2026-01-11", "09")] == 4
-    assert os.path.isdir(f"{out}/date=2026-01-11/hour=09")
+    assert parts == {("2026-01-05", "08"): 3, ("2026-01-06", "23"): 2, ("2026-01-07", "12"): 1, ("2026-01-08", "00"): 1}
+    assert os.path.isdir(f"{out}/date=2026-01-05/hour=08")
     # A partition this load does not write must survive a rerun.
     spark.createDataFrame([("x", "2025-12-01", "00")], "event_id string, event_date string, event_hour string").write.parquet(
         f"{out}/date=2025-12-01/hour=00"
     )
     J.hourly_load(records, out, f"{scratch_dir}/q", f"{scratch_dir}/reports")
-    back = sinks.read_partitioned(spark, out, spark.read.parquet(f"{out}/date=2026-01-11").schema.add("date", "string").add("hour", "string"))
-    assert back.where(F.col("date") != "2025-12-01").count() == 10
+    back = sinks.read_partitioned(spark, out, spark.read.parquet(f"{out}/date=2026-01-05").schema.add("date", "string").add("hour", "string"))
+    assert back.where(F.col("date") != "2025-12-01").count() == 7
     assert os.path.isdir(f"{out}/date=2025-12-01/hour=00")
-    files = spark.read.parquet(f"{out}/date=2026-01-11/hour=09")
+    files = spark.read.parquet(f"{out}/date=2026-01-05/hour=08")
     assert {"event_date", "event_hour", "event_dt_utc"} <= set(files.columns)
 
 
 def test_daily_export_and_unknown_dates(spark, scratch_dir):
     lines = sample_lines()
-    lines[5] = lines[5].replace("2026-01-17T10:10:00+07:00", "2026-01")
+    lines[5] = lines[5].replace("2026-01-06T23:45:00+07:00", "2026-01")
     folder = write_sample_tables(spark, scratch_dir, lines)
     report = {r.date: r.rows for r in Q.daily_export(spark, folder).collect()}
-    assert report == {"2026-01-10": 2, "2026-01-11": 4, "2026-01-12": 1, "2026-01-13": 3, "2026-01-14": 1, "unknown": 1}
+    assert report == {"2026-01-05": 3, "2026-01-06": 1, "2026-01-07": 3, "2026-01-08": 1, "unknown": 1}
 
 
 def test_batch_load_single_partition(spark, sample_dir, scratch_dir):
     records = Q.feed_with_seq(spark, sample_dir)
     counts = J.batch_load(records, f"{scratch_dir}/batch", f"{scratch_dir}/batch_q", f"{scratch_dir}/r").collect()[0]
-    assert (counts.total_records, counts.after_dedupe, counts.valid_records, counts.invalid_records) == (13, 12, 10, 2)
-    assert spark.read.parquet(f"{scratch_dir}/batch/date=2026-01-11").count() == 10
+    assert (counts.total_records, counts.after_dedupe, counts.valid_records, counts.invalid_records) == (10, 9, 7, 2)
+    assert spark.read.parquet(f"{scratch_dir}/batch/date=2026-01-05").count() == 7
     assert spark.read.text(f"{scratch_dir}/batch_q").count() == 2
 
 
@@ -89,9 +89,9 @@ def test_route_by_date_without_dedupe(spark, sample_dir, scratch_dir):
     records = Q.feed(spark, sample_dir)
     report = J.route_by_date(records, f"{scratch_dir}/v", f"{scratch_dir}/q", f"{scratch_dir}/r")
     rows = {(r.zone, r.date): r.rows for r in report.collect()}
-    assert sum(v for (z, _), v in rows.items() if z == "valid") == 11
-    assert rows[("quarantine", "2026-01-10")] == 1 and rows[("quarantine", "2026-01-13")] == 1
-    assert spark.read.text(f"{scratch_dir}/q/date=2026-01-10").count() == 1
+    assert sum(v for (z, _), v in rows.items() if z == "valid") == 8
+    assert rows[("quarantine", "2026-01-07")] == 2
+    assert spark.read.text(f"{scratch_dir}/q/date=2026-01-07").count() == 2
 
 
 def test_strict_gates_fail(spark, sample_dir):
@@ -156,5 +156,23 @@ def test_csv_flagship_and_summary(spark, scratch_dir):
 def test_append_sink_query_counts_two_copies_on_every_run(spark, sample_dir):
     for _ in range(2):
         rows = Q.sink_jsonl_append(spark, sample_dir).collect()
-        assert sorted(r.event_id for r in rows) == ["ae09", "e011"]
+        assert sorted(r.event_id for r in rows) == ["e27", "x26"]
         assert all(r.copies == 2 for r in rows)
+
+
+def test_loads_keep_every_field(spark, sample_dir, scratch_dir):
+    records = Q.feed(spark, sample_dir)
+    J.hourly_load(records, f"{scratch_dir}/hourly", f"{scratch_dir}/q1", f"{scratch_dir}/r1")
+    J.daily_export(records, f"{scratch_dir}/daily", f"{scratch_dir}/r2")
+    J.route_by_date(records, f"{scratch_dir}/routed", f"{scratch_dir}/q3", f"{scratch_dir}/r3")
+    J.batch_load(records, f"{scratch_dir}/batch", f"{scratch_dir}/q4", f"{scratch_dir}/r4")
+    for table in ("hourly", "daily", "routed", "batch"):
+        rows = spark.read.parquet(f"{scratch_dir}/{table}").where("event_id = 'e24'").select("extra_fields").collect()
+        assert [r.extra_fields for r in rows] == [{"session_id": "s-e24", "props": '{"page":3}'}], table
+
+
+def test_offsets_up_to_a_day_load(spark, scratch_dir):
+    ts = {"e1": "2026-01-05T20:00:00+19:00", "e2": "2026-01-05T01:00:00-23:59"}
+    lines = [json.dumps({"event_id": e, "user_id": "u1", "event": "view", "amount": 0, "ts": t}) for e, t in ts.items()]
+    rows = {r.event_id: (r.event_dt_utc, r.event_date, r.event_hour) for r in J.valid_enriched(scan_jsonl(lines_frame(spark, lines))).collect()}
+    assert rows == {"e1": ("2026-01-05T01:00:00+00:00", "2026-01-05", "08"), "e2": ("2026-01-06T00:59:00+00:00", "2026-01-06", "07")}

@@ -25,11 +25,11 @@ def test_profile_table_on_sample(spark, sample_dir):
     rows = {(r.stage, r.column_name): r for r in Q.profile_table(spark, sample_dir).collect()}
     raw = {k[1]: r for k, r in rows.items() if k[0] == "raw"}
     clean = {k[1]: r for k, r in rows.items() if k[0] == "clean"}
-    assert set(raw) == {"event_id", "user_id", "event", "amount", "ts"}
-    assert all(r.rows == 13 and r.columns == 5 for r in raw.values())
+    assert set(raw) == {"event_id", "user_id", "event", "amount", "ts", "session_id", "props"}
+    assert all(r.rows == 10 and r.columns == 7 for r in raw.values())
     assert set(clean) == {"event_id", "user_id", "event", "amount", "ts", "event_date", "event_hour"}
     assert clean["amount"].data_type == "double" and clean["ts"].data_type == "timestamp"
-    assert all(r.rows == 13 and r.columns == 7 for r in clean.values())
+    assert all(r.rows == 10 and r.columns == 7 for r in clean.values())
 
 
 def test_profile_marks_mixed_amounts_as_not_numeric(spark, scratch_dir):
@@ -63,8 +63,8 @@ def test_clean_table_upsert_keeps_stored_rows_and_is_idempotent(spark, scratch_d
     stamp = dt.datetime(2026, 1, 1, 0, 0, 0)
     target = spark.createDataFrame(
         [
-            ("e003", "u2", "purchase", 75.0, stamp, "2026-01-11", "09", stamp),
-            ("e003", "u2", "purchase", 75.0, stamp, "2026-01-11", "09", stamp + dt.timedelta(days=1)),
+            ("e24", "u8", "purchase", 60.0, stamp, "2026-01-06", "23", stamp),
+            ("e24", "u8", "purchase", 60.0, stamp, "2026-01-06", "23", stamp + dt.timedelta(days=1)),
             ("e900", "u7", "view", 0.0, stamp, "2025-12-31", "07", stamp),
         ],
         "event_id string, user_id string, event string, amount double, ts timestamp, event_date string, event_hour string, loaded_at timestamp",
@@ -72,11 +72,12 @@ def test_clean_table_upsert_keeps_stored_rows_and_is_idempotent(spark, scratch_d
     records = scan_jsonl(lines_frame(spark, sample_lines()))
     merged = J.clean_table_upsert(target, records, f"{scratch_dir}/m1", loaded_at="2026-02-01 00:00:00")
     rows = {r.event_id: r for r in merged.collect()}
-    assert len(rows) == merged.count() == 2 + 9
-    assert rows["e003"].loaded_at == stamp and rows["e900"].event_date == "2025-12-31"
-    assert rows["e005"].amount == 30.0 and rows["e005"].event_date == "2026-01-13" and rows["e005"].event_hour == "10"
-    again = J.clean_table_upsert(merged, records, f"{scratch_dir}/m2", loaded_at="2026-03-01 00:00:00")
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
+    assert len(rows) == merged.count() == 2 + 6
+    assert rows["e24"].loaded_at == stamp and rows["e900"].event_date == "2025-12-31"
+    assert rows["e28"].amount == 30.5 and rows["e28"].event_date == "2026-01-07" and rows["e28"].event_hour == "12"
+    before = sorted(map(tuple, merged.collect()))
+    again = J.clean_table_upsert(target, records, f"{scratch_dir}/m1", loaded_at="2026-03-01 00:00:00")
+    assert sorted(map(tuple, again.collect())) == before
 
 
 def test_backfill_replaces_only_that_day(spark, sample_dir, scratch_dir):
@@ -84,12 +85,12 @@ def test_backfill_replaces_only_that_day(spark, sample_dir, scratch_dir):
     out = f"{scratch_dir}/hourly"
     J.hourly_load(records, out, f"{scratch_dir}/q", f"{scratch_dir}/r")
     # A stale hour of the backfilled day must disappear; other days stay.
-    spark.createDataFrame([("stale",)], "event_id string").write.parquet(f"{out}/date=2026-01-11/hour=23")
-    report = {(r.date, r.hour): r.rows for r in J.backfill_day(records, "2026-01-11", out, f"{scratch_dir}/r").collect()}
-    assert report == {("2026-01-11", "09"): 4}
+    spark.createDataFrame([("stale",)], "event_id string").write.parquet(f"{out}/date=2026-01-05/hour=23")
+    report = {(r.date, r.hour): r.rows for r in J.backfill_day(records, "2026-01-05", out, f"{scratch_dir}/r").collect()}
+    assert report == {("2026-01-05", "08"): 3}
     back = spark.read.option("basePath", out).parquet(out).select("event_id", F.col("date").cast("string").alias("d"))
     assert back.where(F.col("event_id") == "stale").count() == 0
-    assert back.where(F.col("d") != "2026-01-11").count() == 6
+    assert back.where(F.col("d") != "2026-01-05").count() == 4
 
 
 def test_quarantine_recheck_and_compaction(spark, scratch_dir):
@@ -112,9 +113,9 @@ def test_quarantine_recheck_and_compaction(spark, scratch_dir):
 def test_raw_feed_audit_measures(spark, sample_dir):
     rows = Q.raw_feed_audit(spark, sample_dir).collect()
     overall = {r.measure: r.value for r in rows if r.user_id is None and r.event_id is None and r.event is None}
-    assert overall["records"] == 13 and overall["distinct_event_ids"] == 12
-    assert overall["purchase_total_before"] == 840.0 and overall["purchase_total_after"] == 640.0
+    assert overall["records"] == 10 and overall["distinct_event_ids"] == 9
+    assert overall["purchase_total_before"] == 234.0 and overall["purchase_total_after"] == 154.0
     dups = {r.event_id: r.value for r in rows if r.measure == "duplicate_copies"}
-    assert dups == {"e008": 2.0}
+    assert dups == {"e22": 2.0}
     user_purchases = {r.user_id: r.value for r in rows if r.measure == "user_purchases"}
-    assert user_purchases == {"u1": 1.0, "u2": 5.0, "u3": 3.0, "uu": 1.0}
+    assert user_purchases == {"u7": 1.0, "u8": 2.0, "u9": 2.0, "guest": 1.0}

@@ -110,3 +110,22 @@ def test_scan_with_inferred_types(spark):
     assert [r.n for r in rows] == [1, 2, 3]
     assert [r.x for r in rows] == [1.5, 2.0, None]
     assert rows[2].only_here == "z" and rows[0].only_here is None
+
+
+def test_numbers_keep_their_spelling(spark):
+    lines = [r'{"amount": 1.50, "ts": 1e3, "note": "\"amount\": 7.0"}', '{"amount": -2E+1, "props": {"amount": 3.0}}']
+    rows = scan_jsonl(lines_frame(spark, lines)).orderBy("line_no").select("amount", "ts", "ts_is_string").collect()
+    assert [tuple(r) for r in rows] == [("1.50", "1e3", False), ("-2E+1", None, False)]
+
+
+@pytest.mark.parametrize("line", ['{"amount": 1}{"amount": 2}', '{"amount": 1} rest', '{"amount": 1},{"amount": 2}'])
+def test_text_after_the_object_fails_even_a_count(spark, line):
+    with pytest.raises(Exception, match="malformed JSON line"):
+        scan_jsonl(lines_frame(spark, [line])).count()
+
+
+def test_empty_first_csv_field_keeps_its_place(spark):
+    body = 'event_id,user_id,event,amount\n,u1,purchase,5.00\n"",u2,view,0\n'
+    drops = spark.createDataFrame([("a.csv", body)], "file_name string, body string")
+    rows = scan_csv(drops, columns=["event_id", "user_id", "event", "amount"]).orderBy("record_no").drop("file_name", "record_no")
+    assert [tuple(r) for r in rows.collect()] == [("", "u1", "purchase", "5.00"), ("", "u2", "view", "0")]
