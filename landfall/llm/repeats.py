@@ -158,12 +158,15 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     found = docs.join(wanted, "id", "left").select(*columns, "wanted").mapInArrow(
         located, "least long, content long, id long, begin long, end long, inner boolean"
     )
-    firsts = found.groupBy("least", "content").agg(F.min(F.struct("id", "begin", "end")).alias("first"), F.max("inner").alias("inner"))
-    copies = found.join(firsts.drop("inner"), ["least", "content"]).where(F.struct("id", "begin", "end") != F.col("first"))
+    # One struct holds all that is needed of a first occurrence, so that every use reads the same exchange.
+    firsts = found.groupBy("content").agg(F.min(F.struct("id", "begin", "end", "least", "inner")).alias("first"))
+    copies = found.select("content", "id", "begin", "end").join(firsts, "content").where(
+        (F.col("id") != F.col("first.id")) | (F.col("begin") != F.col("first.begin"))
+    )
     # Only different stretches under one hash can share more than what equal stretches do.
-    mixed = firsts.groupBy("least").agg(F.count("*").alias("n"), F.max("inner").alias("any_inner")).where("n > 1 or any_inner")
-    asked = firsts.join(mixed, "least").groupBy("first.id").agg(
-        F.collect_list(F.struct("least", F.col("first.begin").alias("begin"), F.col("first.end").alias("end"))).alias("asked")
+    mixed = firsts.groupBy("first.least").agg(F.count("*").alias("n"), F.max("first.inner").alias("inner")).where("n > 1 or inner")
+    asked = firsts.select("first.*").drop("inner").join(mixed, "least").groupBy("id").agg(
+        F.collect_list(F.struct("least", "begin", "end")).alias("asked")
     )
     texts = docs.join(asked, "id", "left").select(*columns, "asked").mapInArrow(pieces, "least long, id long, begin long, piece binary")
     by_hash = texts.repartition("least").sortWithinPartitions("least", "id", "begin")
