@@ -24,8 +24,7 @@ from landfall.sources.tables import read_table
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without letters or without a likely language."""
-    found = docs.withColumn("found", language.identify(language_model(spark, tables_dir), F.col("text")))
-    return found.where((F.col("found.lang") != language.UNKNOWN) & (F.col("found.score") >= 0.5)).drop("found")
+    return docs.where(language.identify(language_model(spark, tables_dir), F.col("text"))["score"] >= 0.5)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

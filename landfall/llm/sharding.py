@@ -90,7 +90,7 @@ def shuffle_into_shards(
     """
     df = df.drop("shard", "slot")
     keys = list(keys or df.columns)
-    block, place, order, run, first = spare_names(df, "block", "place", "order", "run", "first")
+    block, place, cut, order, run, first = spare_names(df, "block", "place", "cut", "order", "run", "first")
     total = df.count()
     blocks = min(max_blocks, max(1, -(-total // rows_per_block)))
     key_columns = [F.col(f"`{k}`") for k in keys]
@@ -101,7 +101,7 @@ def shuffle_into_shards(
     numbers = sorted(sizes)
     matrix = communication_matrix([sizes[b] for b in numbers], shard_sizes, seed)
     cuts = [[b, [sum(row[: s + 1]) for s in range(shards)]] for b, row in zip(numbers, matrix)]
-    cuts = small_table(df.sparkSession, cuts, f"{block} bigint, cuts array<bigint>")
+    cuts = small_table(df.sparkSession, cuts, f"{block} bigint, {cut} array<bigint>")
     runs = -(-max(shard_sizes) // max(rows_per_block, -(-total // max_blocks))) or 1
 
     def dealt(rows: DataFrame) -> DataFrame:
@@ -112,10 +112,10 @@ def shuffle_into_shards(
         return (
             rows.withColumn(place, F.row_number().over(local))
             .join(F.broadcast(cuts), block)
-            .withColumn("shard", F.size(F.filter("cuts", lambda cut: cut < F.col(place))))
+            .withColumn("shard", F.size(F.filter(cut, lambda end: end < F.col(place))))
             .withColumn(order, random_order(seed + 2, *key_columns))
             .withColumn(run, F.pmod(F.shiftrightunsigned(order, 20), F.lit(runs)))
-            .drop("cuts", block, place)
+            .drop(cut, block, place)
         )
 
     run_sizes = dealt(in_blocks.select(block, *key_columns)).groupBy("shard", run).count()

@@ -63,7 +63,8 @@ def pieces_in(model: bytes, tokens: Iterable[str]) -> list[int]:
     space where there is one, and is counted off behind a line break otherwise.
     """
     loaded = piece_model(model)
-    spaced = [t[1:] if t[0] == " " else "\n" + t for t in tokens]
+    # Behind a line break there is no marker, and an empty text would not get one.
+    spaced = [t[1:] if t[0] == " " and t != " " else "\n" + t for t in tokens]
     extra = len(loaded.encode("\n"))
     return [len(ids) - (extra if s[:1] == "\n" else 0) for s, ids in zip(spaced, loaded.encode(spaced))]
 
