@@ -492,6 +492,20 @@ def daily_user_purchase_totals(records: DataFrame, zone: str = TS.DEFAULT_ZONE)
     )
 
 
+def item_sales_by_day(records: DataFrame, zone: str = TS.DEFAULT_ZONE) -> DataFrame:
+    """Per zone date and SKU: orders, units and buyers, from the baskets of valid purchases.
+
+    A basket that lists a SKU twice is one order with both quantities.  An
+    absent quantity counts as 0; entries without a SKU do not count.
+    """
+    basket = F.from_json("line", "items ARRAY<STRUCT<sku: STRING, qty: BIGINT>>")["items"]
+    bought = valid_enriched(records, zone).where(normalized_event("purchase")).select("event_date", "event_id", "user_id", F.inline(basket))
+    orders = bought.where("sku is not null").groupBy("event_date", "sku", "event_id", "user_id").agg(F.sum(F.coalesce("qty", F.lit(0))).alias("units"))
+    return orders.groupBy("event_date", "sku").agg(
+        F.count("*").alias("orders"), F.sum("units").alias("units"), F.count_distinct("user_id").alias("buyers")
+    )
+
+
 def hourly_event_counts(records: DataFrame, zone: str = TS.DEFAULT_ZONE) -> DataFrame:
     """Per zone date, hour and normalized event: counts and amount sums."""
     rows = valid_enriched(records, zone)

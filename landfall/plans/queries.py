@@ -437,6 +437,17 @@ def hourly_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.hourly_load(feed(spark, tables_dir), f"{out}/events", f"{out}/quarantine", f"{out}/reports")
 
 
+def loaded_extra_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every producer-specific field that the written hourly table holds per event."""
+    out = output_path(spark, f"loaded_extra_fields-{uuid.uuid4().hex[:12]}")
+    J.hourly_load(feed(spark, tables_dir), f"{out}/events", f"{out}/quarantine", f"{out}/reports")
+    return spark.read.parquet(f"{out}/events").select("event_id", F.explode("extra_fields").alias("field", "value"))
+
+
+def item_sales_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return J.item_sales_by_day(feed(spark, tables_dir))
+
+
 def backfill_day_partitions(spark: SparkSession, tables_dir: str, day: str = "2026-01-15") -> DataFrame:
     out = output_path(spark, "backfill_day_partitions")
     return J.backfill_day(feed(spark, tables_dir), day, f"{out}/events", f"{out}/reports")
