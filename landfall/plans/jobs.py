@@ -37,7 +37,7 @@ from landfall.operators.enrich import (
 )
 from landfall.operators.profile import null_counts
 from landfall.operators.validation import validate_annotate, validation_summary
-from landfall.session import path_exists
+from landfall.session import cut_lineage, path_exists
 from landfall.sources import sinks
 from landfall.sources.jsonl import EVENT_FIELDS, scan_jsonl
 
@@ -362,7 +362,8 @@ def raw_feed_audit(records: DataFrame) -> DataFrame:
     event) ``pair_raw_records``, ``pair_deduped_records`` and
     ``pair_raw_amount``.
     """
-    marked = mark_first_copies(records)
+    # Every measure reads the same few columns, so the feed is scanned and deduplicated once.
+    marked = cut_lineage(mark_first_copies(records).select("event_id", "user_id", "event", "amount", "is_first"))
     exact = exact_event("purchase")
     null_s = F.lit(None).cast("string")
 
