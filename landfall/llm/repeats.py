@@ -160,9 +160,11 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     )
     # One struct holds all that is needed of a first occurrence, so that every use reads the same exchange.
     firsts = found.groupBy("content").agg(F.min(F.struct("id", "begin", "end", "least", "inner")).alias("first"))
-    copies = found.select("content", "id", "begin", "end").join(firsts, "content").where(
+    copies = found.select("content", "id", "begin").join(firsts, "content").where(
         (F.col("id") != F.col("first.id")) | (F.col("begin") != F.col("first.begin"))
     )
+    # Equal contents are equally long, so the end need not travel with every copy.
+    copies = copies.withColumn("end", F.col("begin") + F.col("first.end") - F.col("first.begin"))
     # Only different stretches under one hash can share more than what equal stretches do.
     mixed = firsts.groupBy("first.least").agg(F.count("*").alias("n"), F.max("first.inner").alias("inner")).where("n > 1 or inner")
     asked = firsts.select("first.*").drop("inner").join(mixed, "least").groupBy("id").agg(
