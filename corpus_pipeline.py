@@ -33,8 +33,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    dropped = near_duplicates(docs, id="doc_id").where("not kept").select(F.col("id").alias("doc_id"))
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    Documents are linked from a similarity of 0.8.
+    """
+    dropped = near_duplicates(docs, id="doc_id", percent=80).where("not kept").select(F.col("id").alias("doc_id"))
     return docs.join(dropped, "doc_id", "left_anti")
 
 
