@@ -2,8 +2,9 @@
 
 A document is the set of its 5-word shingles.  Every tree of the forest orders
 the documents by another part of their signatures, so that documents with long
-common prefixes lie together.  A region of a tree is as deep as it must be to
-hold few documents: sparse regions stop after two hashes, crowded ones go on.
+common prefixes lie together.  Documents that share two hashes form a region.
+Where that is a crowd, such as pages from one template, longer prefixes connect
+most of what is alike, and an exact join on the rarest shingles finds the rest.
 Documents of a region whose whole signatures agree well enough are candidates,
 and every candidate pair is confirmed on the full shingle sets.  Documents with
 equal sets are one from the start, so copies never meet in pairs.
@@ -85,28 +86,94 @@ def signatures(docs: DataFrame, id: str, text: str) -> DataFrame:
     return rows.mapInArrow(signed, "id long, n_shingles long, set_id binary, signature binary, path binary")
 
 
-def forest_regions(sets: DataFrame, crowd: int) -> DataFrame:
-    """``id`` and ``region``: documents that share a prefix in some tree.
+def split_trees(trees: DataFrame, depth: int, crowd: int) -> tuple[DataFrame, DataFrame]:
+    """Regions of ``depth`` hashes with 2 to ``crowd`` documents, and the rows of larger ones."""
+    keyed = trees.withColumn("region", F.xxhash64("tree", F.substring("way", 1, 2 * depth)))
+    sizes = keyed.groupBy("region").agg(F.count("*").alias("n")).where("n > 1")
+    keyed = cut_lineage(keyed.join(sizes, "region"))
+    return keyed.where(F.col("n") <= crowd).select("region", "id"), keyed.where(F.col("n") > crowd)
 
-    Where more than ``crowd`` documents share all of a path, their sets are
-    almost equal, and chunks of them, other ones in each tree, link them all.
+
+def forest_regions(sets: DataFrame, crowd: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``region`` and ``id`` of documents that share a prefix in some tree.
+
+    Returns the regions of at most ``crowd`` documents, parts of the larger ones,
+    and the ``id`` of every document in a larger one.  The parts share longer
+    prefixes, or are chunks where whole paths are equal.  They connect most of
+    what is alike, but not all of it.
     """
     trees = sets.select("id", F.posexplode(F.array(*[F.substring("path", 1 + 2 * DEPTH * t, 2 * DEPTH) for t in range(TREES)])).alias("tree", "way"))
-    found = None
-    for depth in range(2, DEPTH + 1):
-        keyed = trees.withColumn("region", F.xxhash64("tree", F.substring("way", 1, 2 * depth)))
-        sizes = keyed.groupBy("region").agg(F.count("*").alias("n")).where("n > 1")
-        keyed = cut_lineage(keyed.join(sizes, "region"))
-        crowded = F.col("n") > crowd
-        settled = keyed.where(~crowded).select("region", "id")
-        found = settled if found is None else found.union(settled)
-        trees = keyed.where(crowded).select("id", "tree", "way", "region", "n")
+    sparse, trees = split_trees(trees, 2, crowd)
+    crowded, parts = trees.select("id").distinct(), sparse.limit(0)
+    for depth in range(3, DEPTH + 1):
         if trees.isEmpty():
-            return found
-        if depth < DEPTH:
-            trees = trees.drop("region", "n")
+            return sparse, parts, crowded
+        settled, trees = split_trees(trees.drop("region", "n"), depth, crowd)
+        parts = parts.union(settled)
     chunk = F.pmod(F.xxhash64("id", "tree"), F.ceil(F.col("n") / crowd))
-    return found.union(trees.select(F.xxhash64("region", chunk).alias("region"), "id"))
+    return sparse, parts.union(trees.select(F.xxhash64("region", chunk).alias("region"), "id")), crowded
+
+
+def listed_shingles(rows: DataFrame) -> DataFrame:
+    """``id`` and ``shingles`` of rows of ``id`` and ``text``."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [shingles(t).view(np.int64) for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
+
+    return rows.mapInArrow(listed, "id long, shingles array<long>")
+
+
+def shingle_regions(texts: DataFrame, percent: int, crowd: int, sample_rows: int = 20_000, most: int = 500_000) -> DataFrame:
+    """``region`` and ``id``: all similar pairs of different groups share a region.
+
+    ``texts`` has ``id``, ``text`` and ``group``.  With all shingles in one order,
+    rare ones first, the first that a similar pair shares is near the start of
+    both documents, and within the first ``(100 - percent) / (100 + percent)`` of
+    at least one, the front.  Any order is right; the counts of a sample make
+    the regions small.
+
+    Where more than ``crowd`` documents have a shingle, some of them lead: those
+    in front or those outside the largest group, whichever are fewer.  Every
+    wanted pair has a leader, so chunks of leaders meet chunks of all.
+    """
+    share = min(1.0, sample_rows / max(1, texts.count()))
+    counted = listed_shingles(texts.select("id", "text").sample(share, seed=7)).select(F.explode("shingles").alias("shingle")).groupBy("shingle").count()
+    common = counted.where("count > 1").orderBy(F.desc("count"), "shingle").limit(most).toArrow().sort_by("shingle")
+    known, counts = (np.append(common.column(c).to_numpy(), last) for c, last in (("shingle", 2**63 - 1), ("count", 0)))
+
+    def first_ones(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, front = [np.empty(0, np.int64)], [np.empty(0, bool)]
+            for value in batch.column(1).to_pylist():
+                found = shingles(value).view(np.int64)
+                at = np.searchsorted(known, found)
+                order = np.lexsort((found, np.where(known[at] == found, counts[at], 0)))
+                needed = -(-percent * len(found) // 100)
+                keys.append(found[order[: len(found) - needed + 1]])
+                front.append((100 + percent) * np.arange(len(keys[-1])) <= (100 - percent) * len(found))
+            of = pa.array(np.repeat(np.arange(batch.num_rows), [len(k) for k in keys[1:]]))
+            columns = [pa.array(np.concatenate(keys)), batch.column(0).take(of), batch.column(2).take(of), pa.array(np.concatenate(front))]
+            yield pa.RecordBatch.from_arrays(columns, ["shingle", "id", "group", "front"])
+
+    rows = cut_lineage(texts.select("id", "text", "group").mapInArrow(first_ones, "shingle long, id long, group long, front boolean"))
+    useful = rows.groupBy("shingle").agg(F.count("*").alias("n"), F.count_if("front").alias("fronts"), F.min("group").alias("low"), F.max("group").alias("high"))
+    useful = cut_lineage(rows.join(useful.where("n > 1 and fronts > 0 and low < high").drop("low", "high"), "shingle"))
+    small, large = useful.where(F.col("n") <= crowd), useful.where(F.col("n") > crowd)
+    found = small.select(F.xxhash64("shingle").alias("region"), "id")
+    if large.isEmpty():
+        return found
+    sizes = large.groupBy("shingle", "group").count().groupBy("shingle").agg(F.max(F.struct("count", "group")).alias("largest"))
+    outside = F.col("n") - F.col("largest.count")
+    large = large.join(sizes, "shingle").withColumn("leads", F.when(outside < F.col("fronts"), F.col("group") != F.col("largest.group")).otherwise(F.col("front")))
+    chunks = lambda n: F.ceil(2 * n / crowd).cast("int")
+    rows_of, columns_of = chunks(F.least(outside, "fronts")), chunks(F.col("n"))
+    row, column = F.pmod(F.xxhash64("id"), rows_of).cast("int"), F.pmod(F.xxhash64("id", F.lit(1)), columns_of).cast("int")
+    met = F.transform(F.sequence(F.lit(0), rows_of - 1), lambda r: F.struct(r.alias("row"), column.alias("column")))
+    led = F.transform(F.sequence(F.lit(0), columns_of - 1), lambda c: F.struct(row.alias("row"), c.alias("column")))
+    cells = large.select("shingle", "id", F.explode(F.when(F.col("leads"), F.array_union(met, led)).otherwise(met)).alias("cell"))
+    return found.union(cells.select(F.xxhash64("shingle", "cell.row", "cell.column").alias("region"), "id"))
 
 
 def alike(signature: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -175,15 +242,9 @@ def candidate_pairs(regions: DataFrame, sets: DataFrame, percent: int) -> DataFr
 
 def confirmed_links(pairs: DataFrame, docs: DataFrame, id: str, text: str, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
-
-    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [shingles(t).view(np.int64) for t in batch.column(1).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int64()))], ["id", "shingles"])
-
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     rows = docs.select(F.col(f"`{id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text")).join(needed, "id", "left_semi")
-    full = cut_lineage(rows.mapInArrow(listed, "id long, shingles array<long>"))
+    full = cut_lineage(listed_shingles(rows))
     both = pairs.join(full.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a").join(
         full.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b"
     )
@@ -206,16 +267,20 @@ def near_duplicates(docs: DataFrame, id: str, text: str = "text", percent: int =
         F.min("id").alias("id"), *[F.any_value(c).alias(c) for c in ("n_shingles", "signature", "path")]
     )
     sets = cut_lineage(sets)
-    regions = forest_regions(sets, crowd)
+    sparse, parts, crowded = forest_regions(sets, crowd)
 
-    def links(among: DataFrame) -> DataFrame:
+    def links(regions: DataFrame, among: DataFrame) -> DataFrame:
         return confirmed_links(cut_lineage(candidate_pairs(regions, among, percent)), docs, id, text, percent)
 
     # The best pairs connect most of every group.  Only pairs between the groups
     # found so far can add anything, so large groups never meet in all pairs.
-    groups = connected_components(links(sets), "a", "b")
+    groups = connected_components(links(sparse.union(parts), sets), "a", "b")
     grouped = sets.join(groups, F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "id")).drop("node", "component")
-    groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links(grouped)), "a", "b")
+    regions = sparse
+    if not crowded.isEmpty():
+        texts = docs.select(F.col(f"`{id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"))
+        regions = sparse.union(shingle_regions(texts.join(grouped.select("id", "group").join(crowded, "id"), "id"), percent, crowd))
+    groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links(regions, grouped)), "a", "b")
     of_set = sets.join(groups, F.col("id") == F.col("node"), "left").select("set_id", F.coalesce("component", "id").alias("group"))
     return signed.join(of_set, "set_id", "left").select(
         "id", "n_shingles", F.coalesce("group", "id").alias("component_id"), (F.coalesce("group", "id") == F.col("id")).alias("kept")

@@ -40,6 +40,25 @@ def test_crowded_regions_keep_their_links(spark):
     assert {r.component_id for r in rows} == {0}
 
 
+def test_pairs_among_texts_of_one_template_are_found(spark):
+    template, texts = [f"{word}{i}" for i, word in enumerate(prose(10, 200).split())], []
+    for i in range(150):
+        own = list(template)
+        for j in range(3):
+            own[(7 * i + 61 * j) % 195 + 2] = f"own{i}-{j}"
+        copy = list(own)
+        for j in range(3):
+            copy[(7 * i + 61 * j + 30) % 195 + 2] = f"copy{i}-{j}"
+        texts += [" ".join(own), " ".join(copy)]
+    sets = [shingle_set(t) for t in texts]
+    similar = {(a, b) for b in range(300) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for crowd in (8, 40):
+        group = {r.id: r.component_id for r in near_duplicates(docs, "doc_id", crowd=crowd).collect()}
+        assert [(a, b) for a, b in sorted(similar) if group[a] != group[b]] == []
+    assert len(set(group.values())) > 100
+
+
 def test_components_of_a_long_path(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 80), (80, 90), (7, 7)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links, "a", "b").collect()}
