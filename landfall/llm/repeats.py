@@ -7,6 +7,10 @@ only once cannot repeat and are dropped before any text moves, and equal
 stretches count as one.  What remains is sorted into suffix arrays.  A
 common-prefix interval of at least ``LENGTH`` bytes holds all occurrences of a
 repeat, and all but its earliest are removed.
+
+A common phrase can bring very many different stretches under one hash.  Their
+strings are then sorted one by one, each under its own hash, and all but the
+first are removed as they pass, so no task holds such a group.
 """
 
 from __future__ import annotations
@@ -15,6 +19,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,11 +97,32 @@ def repeated_ranges(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndar
     return of, first - begin, last - begin + LENGTH
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def without_firsts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows without the first of each string; strings are rows without a piece.
+
+    The strings that are left get different keys, as they need no comparing.
+    """
+    last, passed = None, 0
+    for batch in batches:
+        keys, single = batch.column(0).to_numpy(), batch.column(3).is_null().to_numpy(zero_copy_only=False)
+        if single.any():
+            strings = keys[single]
+            first = np.append(strings[0] != last, strings[1:] != strings[:-1])
+            last, keys = strings[-1], keys.copy()
+            keys[single] = np.arange(passed, passed + len(strings))
+            passed += len(strings)
+            kept = ~single
+            kept[single] = ~first
+            batch = pa.RecordBatch.from_arrays([pa.array(keys), *batch.columns[1:]], batch.schema.names).filter(pa.array(kept))
+        yield batch
+
+
+def repeated_spans(docs: DataFrame, most_bytes: int) -> DataFrame:
     """``id``, ``begin``, ``end`` of bytes in repeats that occur earlier.
 
     ``docs`` begins with a distinct whole number ``id`` and a ``text``.  Spans may
     overlap.  Earlier means a smaller id, or a smaller start in one document.
+    Only up to ``most_bytes`` of different stretches are compared at once.
     """
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,21 +162,33 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(cells, kinds)], ["least", "content", "id", "begin", "end", "inner"])
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The text of the asked stretches."""
+        """The text of the asked stretches, or a hash of each string where there are many."""
+        from xxhash import xxh3_64_intdigest
+
         for batch in batches:
             rows = []
             for id, value, asked in zip(*(batch.column(c).to_pylist() for c in (0, 1, -1))):
                 data = value.encode() if asked else b""
-                rows.extend((a["least"], id, a["begin"], data[a["begin"] : a["end"]]) for a in asked or ())
+                for a in asked or ():
+                    if a["many"]:
+                        starts = range(a["begin"], a["end"] - LENGTH + 1)
+                        rows.extend((xxh3_64_intdigest(data[at : at + LENGTH]) - 2**63, id, at, None) for at in starts)
+                    else:
+                        rows.append((a["least"], id, a["begin"], data[a["begin"] : a["end"]]))
             cells = list(zip(*rows)) or [[]] * 4
             kinds = [pa.int64()] * 3 + [pa.binary()]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(cells, kinds)], ["least", "id", "begin", "piece"])
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, _ in whole_runs(batches):
-            of, begin, end = repeated_ranges(table.column("piece").to_pylist())
-            start = table.column("begin").to_numpy()[of]
-            yield pa.RecordBatch.from_arrays([pa.array(table.column("id").to_numpy()[of]), pa.array(start + begin), pa.array(start + end)], ["id", "begin", "end"])
+        for table, _ in whole_runs(without_firsts(batches)):
+            single = table.column("piece").is_null()
+            strings, table = table.filter(single), table.filter(pc.invert(single))
+            start = strings.column("begin").to_numpy()
+            yield pa.RecordBatch.from_arrays([pa.array(strings.column("id").to_numpy()), pa.array(start), pa.array(start + LENGTH)], ["id", "begin", "end"])
+            if table.num_rows:
+                of, begin, end = repeated_ranges(table.column("piece").to_pylist())
+                start = table.column("begin").to_numpy()[of]
+                yield pa.RecordBatch.from_arrays([pa.array(table.column("id").to_numpy()[of]), pa.array(start + begin), pa.array(start + end)], ["id", "begin", "end"])
 
     repeated = docs.select("text").mapInArrow(hashes, "least long, n long").groupBy("least").agg(F.sum("n").alias("n")).where("n > 1").select("least")
     wanted = docs.select("id", "text").mapInArrow(owners, "id long, least long").join(repeated, "least").groupBy("id").agg(F.collect_list("least").alias("wanted"))
@@ -166,16 +204,17 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     # Equal contents are equally long, so the end need not travel with every copy.
     copies = copies.withColumn("end", F.col("begin") + F.col("first.end") - F.col("first.begin"))
     # Only different stretches under one hash can share more than what equal stretches do.
-    mixed = firsts.groupBy("first.least").agg(F.count("*").alias("n"), F.max("first.inner").alias("inner")).where("n > 1 or inner")
+    many = (F.sum(F.col("first.end") - F.col("first.begin")) > most_bytes).alias("many")
+    mixed = firsts.groupBy("first.least").agg(F.count("*").alias("n"), F.max("first.inner").alias("inner"), many).where("n > 1 or inner")
     asked = firsts.select("first.*").drop("inner").join(mixed, "least").groupBy("id").agg(
-        F.collect_list(F.struct("least", "begin", "end")).alias("asked")
+        F.collect_list(F.struct("least", "begin", "end", "many")).alias("asked")
     )
     texts = docs.join(asked, "id", "left").select(*columns, "asked").mapInArrow(pieces, "least long, id long, begin long, piece binary")
     by_hash = texts.repartition("least").sortWithinPartitions("least", "id", "begin")
     return by_hash.mapInArrow(compared, "id long, begin long, end long").union(copies.select("id", "begin", "end"))
 
 
-def remove_repeats(docs: DataFrame, id: str, text: str = "text", carry: Sequence[str] = ()) -> DataFrame:
+def remove_repeats(docs: DataFrame, id: str, text: str = "text", carry: Sequence[str] = (), most_bytes: int = 4_000_000) -> DataFrame:
     """Every document without the passages that occur earlier.
 
     Removes each byte covered by a string of 100 bytes that also starts earlier
@@ -204,5 +243,5 @@ def remove_repeats(docs: DataFrame, id: str, text: str = "text", carry: Sequence
     schema = rows.select("id", "carried").schema
     for name, kind in (("n_bytes", "long"), ("n_removed", "long"), ("n_spans", "long"), ("kept", "binary")):
         schema = schema.add(name, kind)
-    spans = repeated_spans(rows).groupBy("id").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
+    spans = repeated_spans(rows, most_bytes).groupBy("id").agg(F.collect_set(F.struct("begin", "end")).alias("spans"))
     return rows.join(spans, "id", "left").select("id", "text", "carried", "spans").mapInArrow(cut, schema)

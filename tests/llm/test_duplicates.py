@@ -65,6 +65,32 @@ def test_components_of_a_long_path(spark):
     assert found == {i: 0 for i in range(1, 41)} | {90: 80}
 
 
+def kept_bytes(texts: list[tuple[int, str | None]]) -> dict[int, tuple[int, bytes]]:
+    """Runs of removed bytes and the remaining bytes of every text."""
+    seen: set[bytes] = set()
+    found = {}
+    for i, text in texts:
+        data = (text or "").encode()
+        removed = bytearray(len(data))
+        for start in range(len(data) - LENGTH + 1):
+            part = data[start : start + LENGTH]
+            if part in seen:
+                removed[start : start + LENGTH] = b"x" * LENGTH
+            seen.add(part)
+        runs = sum(1 for at, gone in enumerate(removed) if gone and (at == 0 or not removed[at - 1]))
+        found[i] = runs, bytes(b for b, gone in zip(data, removed) if not gone)
+    return found
+
+
+def test_a_common_phrase_is_compared_string_by_string(spark):
+    phrase = "Licensed under the terms that are given below. "
+    texts = [(i, prose(100 + i % 90, 12) + phrase + prose(200 + i % 70, 12)) for i in range(300)]
+    docs = spark.createDataFrame(texts + odd_texts()[5:], "doc_id long, text string").selectExpr("monotonically_increasing_id() as doc_id", "text")
+    rows = docs.collect()
+    found = {r.id: (r.n_spans, bytes(r.kept)) for r in remove_repeats(docs, "doc_id", most_bytes=1000).collect()}
+    assert found == kept_bytes([(r.doc_id, r.text) for r in rows])
+
+
 def test_removed_bytes_match_brute_force(spark):
     rows = {r.id: r for r in remove_repeats(odd_documents(spark), "doc_id", carry=["n"]).collect()}
     seen: set[bytes] = set()
