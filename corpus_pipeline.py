@@ -48,9 +48,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     nothing is left.
     """
     rest = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    cut = remove_repeats(docs, id="doc_id", carry=rest).where("n_removed = 0 or n_removed < n_bytes")
-    whole = F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    texts = cut.select(F.col("id").alias("doc_id"), whole.alias("text"), *[F.col("carried")[c].alias(c) for c in rest])
+    cut = remove_repeats(docs, id="doc_id", carry=rest, whole_characters=True).where("n_removed = 0 or n_removed < n_bytes")
+    texts = cut.select(F.col("id").alias("doc_id"), F.col("kept").cast("string").alias("text"), *[F.col("carried")[c].alias(c) for c in rest])
     return texts.withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns)
 
 

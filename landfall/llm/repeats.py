@@ -214,13 +214,14 @@ def repeated_spans(docs: DataFrame, most_bytes: int) -> DataFrame:
     return by_hash.mapInArrow(compared, "id long, begin long, end long").union(copies.select("id", "begin", "end"))
 
 
-def remove_repeats(docs: DataFrame, id: str, text: str = "text", carry: Sequence[str] = (), most_bytes: int = 4_000_000) -> DataFrame:
+def remove_repeats(docs: DataFrame, id: str, text: str = "text", carry: Sequence[str] = (), most_bytes: int = 4_000_000, whole_characters: bool = False) -> DataFrame:
     """Every document without the passages that occur earlier.
 
     Removes each byte covered by a string of 100 bytes that also starts earlier
     in the table.  Returns ``id``, ``n_bytes``, ``n_removed``, ``n_spans`` (runs
     of removed bytes), ``kept``, the remaining bytes, and a struct ``carried`` of
-    the columns to ``carry``.  A null text counts as empty.  ``id`` is a column of distinct whole numbers.
+    the columns to ``carry``.  With ``whole_characters``, what a cut leaves of a
+    character at its edge is removed too.  A null text counts as empty.  ``id`` is a column of distinct whole numbers.
     """
     rows = docs.select(F.col(f"`{id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"), F.struct(*carry, F.lit(None).cast("int").alias("_")).alias("carried"))
 
@@ -234,7 +235,10 @@ def remove_repeats(docs: DataFrame, id: str, text: str = "text", carry: Sequence
                         kept.append(data[at:begin])
                         runs += 1
                     at = max(at, end)
-                kept = b"".join([*kept, data[at:]])
+                kept.append(data[at:])
+                if whole_characters:
+                    kept = [part.decode("utf-8", "ignore").encode() for part in kept]
+                kept = b"".join(kept)
                 found.append((len(data), len(data) - len(kept), runs, kept))
             columns = list(zip(*found)) or [[], [], [], []]
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]

@@ -17,3 +17,13 @@ def test_documents_that_are_82_percent_alike_count_as_near_duplicates(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
     assert {r.doc_id for r in kept.collect()} == {0, 2}
+
+
+def test_cuts_remove_half_characters_but_no_replacement_characters(spark):
+    # The replacement characters stand for damaged web text and are made up for the test.
+    passage = prose(13, 30)
+    texts = ["first " + passage + "é one", "second\ufffd" + passage + "è two", "no cut \ufffd here"]
+    docs = spark.createDataFrame([(i, t, "web", len(t)) for i, t in enumerate(texts)], "doc_id long, text string, source string, n_chars long")
+    rows = corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()
+    assert {r.doc_id: r.text for r in rows} == {0: texts[0], 1: "second\ufffd two", 2: texts[2]}
+    assert all(r.n_chars == len(r.text) for r in rows)
