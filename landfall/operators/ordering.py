@@ -20,10 +20,11 @@ seq is then the block's start plus the rank inside the block.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from landfall.session import cut_lineage
 
@@ -36,14 +37,8 @@ def default_ranges(df: DataFrame) -> int:
     return max(1, int(spark.sparkContext.defaultParallelism))
 
 
-def exclusive_prefix_sum(
-    df: DataFrame,
-    order: Sequence[str],
-    value: str,
-    out: str,
-    ranges: int | None = None,
-) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over all rows before this one in ``order``.
+def exclusive_prefix_sums(df: DataFrame, order: Sequence[str], sums: Mapping[str, str], ranges: int | None = None) -> DataFrame:
+    """Add, per ``{out: value}`` of ``sums``, the sum of ``value`` over all rows before this one in ``order``.
 
     ``order`` must identify rows uniquely.  Work is spread over ``ranges``
     sorted ranges; only the per-range totals (``ranges`` rows) meet in one
@@ -52,15 +47,24 @@ def exclusive_prefix_sum(
     n = ranges or default_ranges(df)
     ranged = cut_lineage(df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()))
     before = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_local", F.coalesce(F.sum(value).over(before), F.lit(0)).cast("long"))
-    totals = ranged.groupBy("_range").agg(F.sum(value).alias("_total"))
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.select("_range", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).cast("long").alias("_start"))
+    totals = ranged.groupBy("_range").agg(*[F.sum(value).alias(f"_total_{out}") for out, value in sums.items()])
+
+    def so_far(value: str, window: WindowSpec) -> Column:
+        return F.coalesce(F.sum(value).over(window), F.lit(0)).cast("long")
+
+    starts = totals.select("_range", *[so_far(f"_total_{out}", earlier).alias(f"_start_{out}") for out in sums])
+    local = ranged.withColumns({f"_local_{out}": so_far(value, before) for out, value in sums.items()})
     return local.join(F.broadcast(starts), "_range").select(
-        *df.columns, (F.col("_start") + F.col("_local")).alias(out)
+        *df.columns, *[(F.col(f"_start_{out}") + F.col(f"_local_{out}")).alias(out) for out in sums]
     )
 
 
+def exclusive_prefix_sum(df: DataFrame, order: Sequence[str], value: str, out: str, ranges: int | None = None) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over all rows before this one in ``order``."""
+    return exclusive_prefix_sums(df, order, {out: value}, ranges)
+
+
 def with_feed_seq(
     records: DataFrame,
     out: str = "seq",
