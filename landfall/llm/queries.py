@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm import language, toxicity
+from landfall.llm.mixing import queue_documents, serve
 from landfall.llm.near_duplicates import near_duplicates
 from landfall.llm.nearest import largest_inner_products
 from landfall.llm.packing import pack_documents
@@ -119,3 +120,10 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unigram piece ids of every document, and whether they decode to its text."""
     model = read_bytes(spark, tokenizer_file("piece_bpe_32k.model"))
     return encode_documents(read_table(spark, tables_dir, "documents"), ids=["doc_id"], model=model)
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document a weighted mix of the sources takes."""
+    queued = queue_documents(read_table(spark, tables_dir, "documents"), ids=["doc_id"])
+    taken = serve(queued).groupBy("row").agg(F.sum("words").alias("taken"))
+    return queued.join(taken, "row", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
