@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from landfall.session import checkpoint_dir
 
 def spare_names(df: DataFrame, *names: str) -> list[str]:
     """``names``, each lengthened until ``df`` has no such column."""
@@ -20,6 +22,16 @@ def spare_names(df: DataFrame, *names: str) -> list[str]:
     return found
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet to the checkpoint folder and read back.
+
+    Readers take only the columns they need, unlike those of a checkpoint.
+    """
+    path = f"{checkpoint_dir(df.sparkSession)}/stored-{uuid.uuid4().hex}"
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
     """A table of a few driver-side rows, as a literal inside the plan."""
     names = [field.split()[0] for field in schema.split(", ")]

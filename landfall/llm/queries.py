@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.llm import language, toxicity
+from landfall.llm.alignment import align_tokens, count_links
 from landfall.llm.mixing import queue_documents, serve
 from landfall.llm.near_duplicates import near_duplicates
 from landfall.llm.nearest import largest_inner_products
@@ -127,3 +128,13 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     queued = queue_documents(read_table(spark, tables_dir, "documents"), ids=["doc_id"])
     taken = serve(queued).groupBy("row").agg(F.sum("words").alias("taken"))
     return queued.join(taken, "row", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    tokenizer, model = (read_bytes(spark, tokenizer_file(name)) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = align_tokens(read_table(spark, tables_dir, "documents"), ["doc_id"], tokenizer, model)
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    counted = count_links(aligned.withColumn("groups_sha256", digest).drop("groups"), tokenizer, model)
+    # The last tokens of a group are its one link.
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum", "groups_sha256")
