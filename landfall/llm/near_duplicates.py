@@ -5,18 +5,20 @@ the documents by another part of their signatures, so that documents with long
 common prefixes lie together.  Documents that share two hashes form a region.
 Where that is a crowd, such as pages from one template, longer prefixes connect
 most of what is alike, and an exact join on the rarest shingles finds the rest.
-Documents of a region whose whole signatures agree well enough are candidates,
-and every candidate pair is confirmed on the full shingle sets.  Documents with
-equal sets are one from the start, so copies never meet in pairs.
+Documents of a region whose whole signatures agree well enough are candidates.
+The best pairs are confirmed first.  Candidates that this leaves in different
+groups meet once more with their full shingle sets, and only the links that
+connect groups leave the region.  Documents with equal sets are one from the
+start, so copies never meet in pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.components import connected_components
@@ -30,6 +32,8 @@ RANDOM = np.random.default_rng(20240229)
 FACTORS = RANDOM.integers(1, 2**63, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 OFFSETS = RANDOM.integers(0, 2**63, HASHES, dtype=np.uint64)
 MIX = np.uint64(0x9E3779B97F4A7C15)
+#: A document weighs as much as the documents of this many shingles that it could stand for.
+WEIGHT = 2048
 
 
 def shingles(text: str | None) -> np.ndarray:
@@ -86,10 +90,14 @@ def signatures(docs: DataFrame, id: str, text: str) -> DataFrame:
     return rows.mapInArrow(signed, "id long, n_shingles long, set_id binary, signature binary, path binary")
 
 
+def weight() -> Column:
+    return F.ceil(F.col("n_shingles") / WEIGHT)
+
+
 def split_trees(trees: DataFrame, depth: int, crowd: int) -> tuple[DataFrame, DataFrame]:
-    """Regions of ``depth`` hashes with 2 to ``crowd`` documents, and the rows of larger ones."""
+    """Regions of ``depth`` hashes that weigh up to ``crowd``, and the rows of larger ones."""
     keyed = trees.withColumn("region", F.xxhash64("tree", F.substring("way", 1, 2 * depth)))
-    sizes = keyed.groupBy("region").agg(F.count("*").alias("n")).where("n > 1")
+    sizes = keyed.groupBy("region").agg(F.count("*").alias("documents"), F.sum("weight").alias("n")).where("documents > 1").drop("documents")
     keyed = cut_lineage(keyed.join(sizes, "region"))
     return keyed.where(F.col("n") <= crowd).select("region", "id"), keyed.where(F.col("n") > crowd)
 
@@ -97,12 +105,12 @@ def split_trees(trees: DataFrame, depth: int, crowd: int) -> tuple[DataFrame, Da
 def forest_regions(sets: DataFrame, crowd: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``region`` and ``id`` of documents that share a prefix in some tree.
 
-    Returns the regions of at most ``crowd`` documents, parts of the larger ones,
+    Returns the regions that weigh at most ``crowd``, parts of the larger ones,
     and the ``id`` of every document in a larger one.  The parts share longer
     prefixes, or are chunks where whole paths are equal.  They connect most of
     what is alike, but not all of it.
     """
-    trees = sets.select("id", F.posexplode(F.array(*[F.substring("path", 1 + 2 * DEPTH * t, 2 * DEPTH) for t in range(TREES)])).alias("tree", "way"))
+    trees = sets.select("id", weight().alias("weight"), F.posexplode(F.array(*[F.substring("path", 1 + 2 * DEPTH * t, 2 * DEPTH) for t in range(TREES)])).alias("tree", "way"))
     sparse, trees = split_trees(trees, 2, crowd)
     crowded, parts = trees.select("id").distinct(), sparse.limit(0)
     for depth in range(3, DEPTH + 1):
@@ -128,13 +136,13 @@ def listed_shingles(rows: DataFrame) -> DataFrame:
 def shingle_regions(texts: DataFrame, percent: int, crowd: int, sample_rows: int = 20_000, most: int = 500_000) -> DataFrame:
     """``region`` and ``id``: all similar pairs of different groups share a region.
 
-    ``texts`` has ``id``, ``text`` and ``group``.  With all shingles in one order,
+    ``texts`` has ``id``, ``text``, ``group`` and ``n_shingles``.  With all shingles in one order,
     rare ones first, the first that a similar pair shares is near the start of
     both documents, and within the first ``(100 - percent) / (100 + percent)`` of
     at least one, the front.  Any order is right; the counts of a sample make
     the regions small.
 
-    Where more than ``crowd`` documents have a shingle, some of them lead: those
+    Where the documents with a shingle weigh more than ``crowd``, some of them lead: those
     in front or those outside the largest group, whichever are fewer.  Every
     wanted pair has a leader, so chunks of leaders meet chunks of all.
     """
@@ -154,17 +162,20 @@ def shingle_regions(texts: DataFrame, percent: int, crowd: int, sample_rows: int
                 keys.append(found[order[: len(found) - needed + 1]])
                 front.append((100 + percent) * np.arange(len(keys[-1])) <= (100 - percent) * len(found))
             of = pa.array(np.repeat(np.arange(batch.num_rows), [len(k) for k in keys[1:]]))
-            columns = [pa.array(np.concatenate(keys)), batch.column(0).take(of), batch.column(2).take(of), pa.array(np.concatenate(front))]
-            yield pa.RecordBatch.from_arrays(columns, ["shingle", "id", "group", "front"])
+            columns = [pa.array(np.concatenate(keys)), *[batch.column(i).take(of) for i in (0, 2, 3)], pa.array(np.concatenate(front))]
+            yield pa.RecordBatch.from_arrays(columns, ["shingle", "id", "group", "weight", "front"])
 
-    rows = cut_lineage(texts.select("id", "text", "group").mapInArrow(first_ones, "shingle long, id long, group long, front boolean"))
-    useful = rows.groupBy("shingle").agg(F.count("*").alias("n"), F.count_if("front").alias("fronts"), F.min("group").alias("low"), F.max("group").alias("high"))
-    useful = cut_lineage(rows.join(useful.where("n > 1 and fronts > 0 and low < high").drop("low", "high"), "shingle"))
+    schema = "shingle long, id long, group long, weight long, front boolean"
+    rows = cut_lineage(texts.select("id", "text", "group", weight().alias("weight")).mapInArrow(first_ones, schema))
+    useful = rows.groupBy("shingle").agg(
+        F.sum("weight").alias("n"), F.sum(F.when(F.col("front"), F.col("weight")).otherwise(0)).alias("fronts"), F.min("group").alias("low"), F.max("group").alias("high")
+    )
+    useful = cut_lineage(rows.join(useful.where("fronts > 0 and low < high").drop("low", "high"), "shingle"))
     small, large = useful.where(F.col("n") <= crowd), useful.where(F.col("n") > crowd)
     found = small.select(F.xxhash64("shingle").alias("region"), "id")
     if large.isEmpty():
         return found
-    sizes = large.groupBy("shingle", "group").count().groupBy("shingle").agg(F.max(F.struct("count", "group")).alias("largest"))
+    sizes = large.groupBy("shingle", "group").agg(F.sum("weight").alias("count")).groupBy("shingle").agg(F.max(F.struct("count", "group")).alias("largest"))
     outside = F.col("n") - F.col("largest.count")
     large = large.join(sizes, "shingle").withColumn("leads", F.when(outside < F.col("fronts"), F.col("group") != F.col("largest.group")).otherwise(F.col("front")))
     chunks = lambda n: F.ceil(2 * n / crowd).cast("int")
@@ -213,38 +224,110 @@ def spanning(size: int, left: np.ndarray, right: np.ndarray, agreed: np.ndarray)
     return np.array(kept, np.int64)
 
 
-def candidate_pairs(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs ``a < b`` whose signatures agree, within any region.
+def members(regions: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    """The documents of every region, together and with the given columns of ``sets``."""
+    rows = regions.join(sets.select("id", *columns), "id").select("region", "id", *columns)
+    return rows.repartition("region").sortWithinPartitions("region")
+
+
+def regions_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """One table per region that holds two documents or more."""
+    for table, starts in whole_runs(batches):
+        for start, end in zip(starts, np.append(starts[1:], table.num_rows)):
+            if end - start > 1:
+                yield table.slice(start, end - start)
+
+
+def alike_in(region: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    signature = np.frombuffer(b"".join(region.column("signature").to_pylist()), np.uint8).reshape(-1, HASHES)
+    return alike(signature, region.column("n_shingles").to_numpy(), percent)
 
-    If ``sets`` has a ``group``, these are all pairs between groups.  Otherwise
-    they are the best pairs that connect each region.
-    """
-    grouped = "group" in sets.columns
+
+def candidate_pairs(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs ``a < b``, the best by signature that connect each region."""
 
     def paired(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, starts in whole_runs(batches):
-            ids, sizes = (table.column(c).to_numpy() for c in ("id", "n_shingles"))
-            groups = table.column("group").to_numpy() if grouped else None
-            signature = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(-1, HASHES)
-            left, right = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-            for start, end in zip(starts, np.append(starts[1:], len(ids))):
-                if end - start < 2 or grouped and (groups[start:end] == groups[start]).all():
-                    continue
-                a, b, agreed = alike(signature[start:end], sizes[start:end], percent)
-                kept = groups[start:end][a] != groups[start:end][b] if grouped else spanning(end - start, a, b, agreed)
-                left.append(ids[start:end][a[kept]]), right.append(ids[start:end][b[kept]])
-            a, b = np.concatenate(left), np.concatenate(right)
+        for region in regions_of(batches):
+            ids = region.column("id").to_numpy()
+            left, right, agreed = alike_in(region, percent)
+            kept = spanning(len(ids), left, right, agreed)
+            a, b = ids[left[kept]], ids[right[kept]]
             yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
-    rows = regions.join(sets.drop("set_id", "path"), "id").select("region", "id", "n_shingles", "signature", *["group"] * grouped)
-    return rows.repartition("region").sortWithinPartitions("region").mapInArrow(paired, "a long, b long").where("a < b").distinct()
+    return members(regions, sets, "n_shingles", "signature").mapInArrow(paired, "a long, b long").where("a < b").distinct()
 
 
-def confirmed_links(pairs: DataFrame, docs: DataFrame, id: str, text: str, percent: int) -> DataFrame:
+def disputed_regions(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``region`` and ``id`` of documents that may be similar to one of another group.
+
+    Regions of the same documents are one, whichever trees they come from.
+    """
+
+    def disputed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from xxhash import xxh3_64_intdigest
+
+        for region in regions_of(batches):
+            groups = region.column("group").to_numpy()
+            if (groups == groups[0]).all():
+                continue
+            left, right, _ = alike_in(region, percent)
+            apart = groups[left] != groups[right]
+            ids = np.sort(region.column("id").to_numpy()[np.union1d(left[apart], right[apart])])
+            name = np.full(len(ids), xxh3_64_intdigest(ids.tobytes()), np.uint64).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(name), pa.array(ids)], ["region", "id"])
+
+    return members(regions, sets, "n_shingles", "signature", "group").mapInArrow(disputed, "region long, id long").distinct()
+
+
+def common_shingles(owner: np.ndarray, shingle: np.ndarray, size: int) -> np.ndarray:
+    """How many shingles every two of ``size`` documents share, as a matrix."""
+    _, column, n = np.unique(shingle, return_inverse=True, return_counts=True)
+    shared = n[column] > 1
+    owner, column = owner[shared], (np.cumsum(n > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    common = np.zeros((size, size), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, WEIGHT):
+        part = slice(*np.searchsorted(column, [start, start + WEIGHT]))
+        has = np.zeros((size, WEIGHT), np.float32)
+        has[owner[part], column[part] - start] = 1
+        common += has @ has.T
+    return common
+
+
+def links_between_groups(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect the groups of every region, confirmed in place.
+
+    ``sets`` has ``id``, ``group`` and the full ``shingles``.  All pairs of a
+    region are compared where its documents meet, and only as many links leave
+    it as connect its groups.
+    """
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for region in regions_of(batches):
+            ids, shingles = region.column("id").to_numpy(), region.column("shingles").combine_chunks()
+            sizes = shingles.value_lengths().to_numpy().astype(np.int64)
+            common = common_shingles(np.repeat(np.arange(len(ids)), sizes), shingles.flatten().to_numpy(), len(ids))
+            groups = np.unique(region.column("group").to_numpy(), return_inverse=True)[1]
+            left, right, share = [], [], []
+            for start in range(0, len(ids), 64):
+                a, b = np.nonzero(common[start : start + 64])
+                a += start
+                both = common[a, b].astype(np.int64)
+                either = sizes[a] + sizes[b] - both
+                near = (100 * both >= percent * either) & (groups[a] < groups[b])
+                left.append(a[near]), right.append(b[near]), share.append(both[near] / either[near])
+            left, right = np.concatenate(left), np.concatenate(right)
+            kept = spanning(len(ids), groups[left], groups[right], np.concatenate(share))
+            yield pa.RecordBatch.from_arrays([pa.array(ids[left[kept]]), pa.array(ids[right[kept]])], ["a", "b"])
+
+    return members(regions, sets, "group", "shingles").mapInArrow(linked, "a long, b long")
+
+
+def confirmed_links(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    rows = docs.select(F.col(f"`{id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text")).join(needed, "id", "left_semi")
-    full = cut_lineage(listed_shingles(rows))
+    full = cut_lineage(listed_shingles(texts.join(needed, "id", "left_semi")))
     both = pairs.join(full.select(F.col("id").alias("a"), F.col("shingles").alias("left")), "a").join(
         full.select(F.col("id").alias("b"), F.col("shingles").alias("right")), "b"
     )
@@ -268,19 +351,21 @@ def near_duplicates(docs: DataFrame, id: str, text: str = "text", percent: int =
     )
     sets = cut_lineage(sets)
     sparse, parts, crowded = forest_regions(sets, crowd)
-
-    def links(regions: DataFrame, among: DataFrame) -> DataFrame:
-        return confirmed_links(cut_lineage(candidate_pairs(regions, among, percent)), docs, id, text, percent)
+    texts = docs.select(F.col(f"`{id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"))
 
     # The best pairs connect most of every group.  Only pairs between the groups
     # found so far can add anything, so large groups never meet in all pairs.
-    groups = connected_components(links(sparse.union(parts), sets), "a", "b")
-    grouped = sets.join(groups, F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "id")).drop("node", "component")
+    pairs = cut_lineage(candidate_pairs(sparse.union(parts), sets, percent))
+    groups = connected_components(confirmed_links(pairs, texts, percent), "a", "b")
+    grouped = cut_lineage(sets.join(groups, F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "id")).drop("node", "component"))
     regions = sparse
     if not crowded.isEmpty():
-        texts = docs.select(F.col(f"`{id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text"))
-        regions = sparse.union(shingle_regions(texts.join(grouped.select("id", "group").join(crowded, "id"), "id"), percent, crowd))
-    groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links(regions, grouped)), "a", "b")
+        known = grouped.select("id", "group", "n_shingles").join(crowded, "id")
+        regions = sparse.union(shingle_regions(texts.join(known, "id"), percent, crowd))
+    disputed = cut_lineage(disputed_regions(regions, grouped, percent))
+    full = listed_shingles(texts.join(disputed.select("id").distinct(), "id", "left_semi")).join(grouped.select("id", "group"), "id")
+    found = groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links_between_groups(disputed, full, percent))
+    groups = connected_components(found, "a", "b")
     of_set = sets.join(groups, F.col("id") == F.col("node"), "left").select("set_id", F.coalesce("component", "id").alias("group"))
     return signed.join(of_set, "set_id", "left").select(
         "id", "n_shingles", F.coalesce("group", "id").alias("component_id"), (F.coalesce("group", "id") == F.col("id")).alias("kept")

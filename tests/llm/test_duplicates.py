@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from landfall.llm.components import connected_components
-from landfall.llm.near_duplicates import near_duplicates
+from landfall.llm.near_duplicates import disputed_regions, links_between_groups, listed_shingles, near_duplicates, signatures
 from landfall.llm.repeats import LENGTH, remove_repeats
 from tests.llm.odd_texts import no_documents, odd_documents, odd_texts, prose
 
@@ -107,3 +107,25 @@ def test_removed_bytes_match_brute_force(spark):
         assert (rows[i].n_bytes, rows[i].n_removed, rows[i].n_spans, bytes(rows[i].kept)) == (len(data), len(data) - len(kept), runs, kept)
         assert rows[i].carried.n == i
     assert remove_repeats(no_documents(spark), "doc_id").count() == 0
+
+
+def test_texts_that_are_almost_similar_send_few_rows(spark):
+    template, texts = [f"{word}{i}" for i, word in enumerate(prose(14, 120).split())], []
+    for i in range(400):
+        own = list(template)
+        own[(7 * i) % 116 + 2] = f"own{i}"
+        own[(11 * i + 50) % 116 + 2] = f"mine{i}"
+        texts.append((i, " ".join(own), i, 116))
+    sets = [shingle_set(t) for _, t, *_ in texts]
+    similar = [(a, b) for b in range(400) for a in range(b) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    docs = spark.createDataFrame(texts, "id long, text string, group long, n_shingles long")
+    sent = disputed_regions(docs.selectExpr("1L as region", "id"), signatures(docs, "id", "text").join(docs.select("id", "group"), "id"), 85)
+    assert sent.count() <= 400
+    full = listed_shingles(docs.select("id", "text")).join(docs.select("id", "group"), "id")
+    links = [(r.a, r.b) for r in links_between_groups(sent, full, 85).collect()]
+    assert len(links) < 400 and set(links) <= set(similar)
+    want = list(range(400))
+    for a, b in sorted(similar) * 3:
+        low = min(want[a], want[b])
+        want = [low if w in (want[a], want[b]) else w for w in want]
+    assert {r.id: r.component_id for r in near_duplicates(docs, "id").collect()} == dict(enumerate(want))
