@@ -8,20 +8,25 @@ which the model knows any, down to single letters.
 from __future__ import annotations
 
 import math
-import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import regex
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-WORD = re.compile(r"[^\W\d_]+")
+from landfall.session import cut_lineage
+
+#: Letters with their combining marks, as vowel signs are.
+WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
 LONGEST = 5
 UNKNOWN = "und"
+WORDS, GRAMS = 0, 1
 
 
 def grams(word: str, length: int) -> list[str]:
@@ -30,57 +35,89 @@ def grams(word: str, length: int) -> list[str]:
     return [marked[i : i + length] for i in range(len(marked) - length + 1)]
 
 
+def hashed(entries: Iterable[str]) -> np.ndarray:
+    """What the model knows words and n-grams by."""
+    return np.fromiter(map(xxh3_64_intdigest, entries), np.uint64).view(np.int64)
+
+
+@dataclass
+class ScoreTable:
+    """Log chance of each language per entry; ``entries`` are sorted hashes."""
+
+    entries: np.ndarray
+    scores: np.ndarray
+
+    def places(self, entries: Iterable[str]) -> np.ndarray:
+        """The row of each entry, or -1."""
+        wanted = hashed(entries)
+        at = np.searchsorted(self.entries, wanted)
+        at[at == len(self.entries)] = -1
+        return np.where(self.entries[at] == wanted, at, -1) if len(self.entries) else at
+
+
 @dataclass
 class LanguageModel:
-    """Log posteriors of words and n-grams over ``languages``."""
+    """Scores of words and n-grams over ``languages``.
+
+    ``met`` numbers the words that a worker has met; ``rows`` holds their scores.
+    """
 
     languages: list[str]
-    words: dict[str, int]
-    grams: dict[str, int]
-    word_scores: np.ndarray
-    gram_scores: np.ndarray
-    unseen: dict[str, np.ndarray] = field(default_factory=dict)
+    words: ScoreTable
+    grams: ScoreTable
+    met: dict[str, int] = field(default_factory=dict)
+    rows: np.ndarray | None = None
 
     def back_off(self, word: str) -> np.ndarray:
         for length in range(LONGEST, 0, -1):
-            known = [self.grams[g] for g in grams(word, length) if g in self.grams]
-            if known:
-                return self.gram_scores[known].mean(axis=0)
+            at = self.grams.places(grams(word, length))
+            if (at >= 0).any():
+                return self.grams.scores[at[at >= 0]].mean(axis=0)
         return np.full(len(self.languages), -math.log(len(self.languages)))
 
+    def add_up(self, words: list[str], most: int = 200_000) -> np.ndarray:
+        """Sum of the scores of up to ``most`` words."""
+        if self.rows is None or len(self.met) + len(words) > most:
+            self.met, self.rows = {}, np.empty((most, len(self.languages)), np.float32)
+        new = list(set(words).difference(self.met))
+        at = self.words.places(new)
+        added = self.rows[len(self.met) : len(self.met) + len(new)]
+        added[at >= 0] = self.words.scores[at[at >= 0]]
+        for i in np.flatnonzero(at < 0).tolist():
+            added[i] = self.back_off(new[i])
+        self.met.update(zip(new, range(len(self.met), len(self.met) + len(new))))
+        return self.rows[list(map(self.met.__getitem__, words))].sum(axis=0, dtype=float)
+
     def predict(self, text: str | None) -> tuple[str, float]:
         found = WORD.findall(text.lower()) if text else []
         if not found or not self.languages:
             return UNKNOWN, 0.0
-        at = list(map(self.words.get, found))
-        total = self.word_scores[[i for i in at if i is not None]].sum(axis=0, dtype=float)
-        if len(self.unseen) > 200_000:
-            self.unseen.clear()
-        for word in (w for w, i in zip(found, at) if i is None):
-            score = self.unseen.get(word)
-            if score is None:
-                score = self.unseen[word] = self.back_off(word)
-            total = total + score
+        total = sum(self.add_up(found[i : i + 100_000]) for i in range(0, len(found), 100_000))
         chances = np.exp(total - total.max())
         best = int(total.argmax())
         return self.languages[best], float(chances[best] / chances.sum())
 
 
-def log_posteriors(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
-    """Per row, the log chance of each language given one occurrence."""
-    rates = np.log((counts + 0.05) / (totals + 1))
-    return (rates - np.logaddexp.reduce(rates, axis=1, keepdims=True)).astype(np.float32)
+def score_table(counts: pa.Table, languages: int) -> ScoreTable:
+    """Log chances from rows of ``entry``, ``lang`` (its number) and ``n``."""
+    entries, at = np.unique(counts.column("entry").to_numpy(), return_inverse=True)
+    n = np.zeros((len(entries), languages))
+    n[at, counts.column("lang").to_numpy()] = counts.column("n").to_numpy()
+    rates = np.log((n + 0.05) / (n.sum(axis=0) + 1))
+    return ScoreTable(entries, (rates - np.logaddexp.reduce(rates, axis=1, keepdims=True)).astype(np.float32))
 
 
 def train(labelled: DataFrame, text: str = "text", lang: str = "lang", docs_per_language: int = 2000, most_entries: int = 150_000) -> LanguageModel:
     """Fit the model on about ``docs_per_language`` random documents of each.
 
     Rows with a null text or language are left out.  The model holds at most
-    ``most_entries`` words and as many n-grams, the most frequent ones.
+    ``most_entries`` words and as many n-grams.  Every language has an equal
+    share of them for the most frequent ones of its own.
     """
     rows = labelled.select(F.col(f"`{text}`").alias("text"), F.col(f"`{lang}`").alias("lang")).dropna()
     sizes = {r[0]: r[1] for r in rows.groupBy("lang").count().collect()}
     languages = sorted(sizes)
+    number = {name: i for i, name in enumerate(languages)}
     shares = {name: min(1.0, docs_per_language / n) for name, n in sizes.items()}
     sample = rows.sampleBy("lang", shares, seed=7) if shares else rows
 
@@ -95,20 +132,17 @@ def train(labelled: DataFrame, text: str = "text", lang: str = "lang", docs_per_
                 for length in range(1, LONGEST + 1):
                     for gram in grams(word, length):
                         parts[gram] += n
-            for kind, table in (("word", found), ("gram", parts)):
-                columns = [pa.array([name] * len(table)), pa.array([kind] * len(table)), pa.array(list(table), pa.string()), pa.array(list(table.values()), pa.int64())]
-                yield pa.RecordBatch.from_arrays(columns, ["lang", "kind", "entry", "n"])
-
-    counts = sample.mapInArrow(counted, "lang string, kind string, entry string, n long")
-    per_entry = counts.groupBy("kind", "entry").agg(
-        F.sum("n").alias("n"), *[F.sum(F.when(F.col("lang") == name, F.col("n")).otherwise(0)).alias(f"n{i}") for i, name in enumerate(languages)]
-    )
-    tables = {}
-    for kind in ("word", "gram"):
-        top = per_entry.where((F.col("kind") == kind) & (F.col("n") > 1)).orderBy(F.desc("n"), "entry").limit(most_entries).collect()
-        table = np.array([row[3:] for row in top], float).reshape(len(top), len(languages))
-        tables[kind] = {row["entry"]: i for i, row in enumerate(top)}, log_posteriors(table, table.sum(axis=0))
-    return LanguageModel(languages, tables["word"][0], tables["gram"][0], tables["word"][1], tables["gram"][1])
+            for kind, table in ((WORDS, found), (GRAMS, parts)):
+                same = [pa.array(np.full(len(table), value, np.int32)) for value in (kind, number[name])]
+                yield pa.RecordBatch.from_arrays([*same, pa.array(hashed(table)), pa.array(table.values(), pa.int64())], ["kind", "lang", "entry", "n"])
+
+    counts = sample.mapInArrow(counted, "kind int, lang int, entry long, n long").groupBy("kind", "lang", "entry").agg(F.sum("n").alias("n"))
+    counts = cut_lineage(counts.where("n > 1"))
+    rank = F.row_number().over(Window.partitionBy("kind", "lang").orderBy(F.desc("n"), "entry"))
+    frequent = counts.withColumn("rank", rank).where(F.col("rank") <= most_entries // max(1, len(languages))).select("kind", "entry").distinct()
+    known = cut_lineage(counts.join(frequent, ["kind", "entry"]))
+    tables = [score_table(known.where(F.col("kind") == kind).select("lang", "entry", "n").toArrow(), len(languages)) for kind in (WORDS, GRAMS)]
+    return LanguageModel(languages, *tables)
 
 
 def identify(model: LanguageModel, text: Column) -> Column:

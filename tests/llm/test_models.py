@@ -23,9 +23,11 @@ def test_languages_of_unseen_words(spark):
     rows = [(sentence(lang, rng, 40), lang) for lang in SYLLABLES for _ in range(30)] + [(None, "aa"), ("kare", None)]
     model = language.train(spark.createDataFrame(rows, "text string, lang string"))
     assert all(model.predict(sentence(lang, rng, 5))[0] == lang for lang in SYLLABLES for _ in range(50))
-    assert "karentolkarentol" not in model.words and model.predict("karentolkarentol")[0] == "aa"
+    assert model.words.places(["karentolkarentol"])[0] == -1 and model.predict("karentolkarentol")[0] == "aa"
     found = odd_documents(spark).select("doc_id", language.identify(model, F.col("text")).alias("x")).collect()
     assert all(0 <= r.x.score <= 1 for r in found) and found[0].x.lang == found[1].x.lang == language.UNKNOWN
+    assert model.predict("½ ² 12 _") == (language.UNKNOWN, 0.0)
+    assert language.WORD.findall("हिन्दी में") == ["हिन्दी", "में"]
     nothing = language.train(no_documents(spark).withColumn("lang", F.lit("aa")))
     assert nothing.predict("any text") == (language.UNKNOWN, 0.0)
 
@@ -59,3 +61,11 @@ def test_nearest_vectors_match_all_scores(spark):
         want |= {(q, rank, i, int(-s)) for rank, (s, i) in enumerate(scores[:5], start=1)}
     assert {tuple(r) for r in search(rows).collect()} == want
     assert search(rows.limit(0)).count() == 0
+
+
+def test_a_small_language_keeps_its_words(spark):
+    # The large language has more frequent words than the model may hold in all.
+    rows = [(" ".join(f"{chr(97 + i % 26)}{chr(97 + j)}lo" for j in range(26)), "large") for i in range(260)] + [("kesk tamm kuub", "small")] * 2
+    model = language.train(spark.createDataFrame(rows, "text string, lang string"), most_entries=40)
+    assert model.predict("kesk kuub")[0] == "small" and model.predict("aalo bblo")[0] == "large"
+    assert len(model.words.entries) == 23
