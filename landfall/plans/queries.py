@@ -32,6 +32,7 @@ from landfall.operators import profile as P
 from landfall.operators import validation as V
 from landfall.operators.derived import local, offset, with_time_parts
 from landfall.plans import jobs as J
+from landfall.plans import stores, users
 from landfall.session import output_path
 from landfall.sources import sinks as K
 from landfall.sources.csv import CSV_COLUMNS, scan_csv
@@ -511,6 +512,49 @@ def csv_validation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.csv_validation_summary(scan_csv(drops))
 
 
+# --------------------------------------------------------------------------
+# Users
+
+
+def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits of each user, separated by more than 30 minutes without an event."""
+    return users.sessions(users.timed_events(feed(spark, tables_dir)))
+
+
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users first seen on a day who are active again on each later day."""
+    return users.retention(clean_table_upsert(spark, tables_dir))
+
+
+def user_lifetime_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases of each user over the stored history, the feed and the CSV exports."""
+    drops = read_table(spark, tables_dir, "csv_drops").select("file_name", "body")
+    return users.lifetime_purchases(read_table(spark, tables_dir, "processed_events"), feed(spark, tables_dir), scan_csv(drops))
+
+
+def user_erasure(spark: SparkSession, tables_dir: str, user_ids: tuple[str, ...] = ("u100",)) -> DataFrame:
+    """Erase users from copies of the hourly, the clean and the quarantine store."""
+    out = output_path(spark, f"user_erasure-{uuid.uuid4().hex[:12]}")
+    J.hourly_load(feed(spark, tables_dir), f"{out}/hourly", f"{out}/rejects", f"{out}/reports")
+    K.sink_parquet_by_date(read_table(spark, tables_dir, "processed_events"), f"{out}/clean", "event_date")
+    K.sink_parquet_by_date(read_table(spark, tables_dir, "quarantine_lines"), f"{out}/quarantine", "date")
+    return stores.erase_users(spark, user_ids, f"{out}/journal", f"{out}/hourly", f"{out}/clean", f"{out}/quarantine")
+
+
+def quarantine_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Release valid records from a copy of the quarantine, twice; count what moved."""
+    out = output_path(spark, f"quarantine_release-{uuid.uuid4().hex[:12]}")
+    lines = read_table(spark, tables_dir, "quarantine_lines")
+    K.sink_parquet_by_date(lines, f"{out}/store", "date")
+    for run in ("first", "second"):
+        stores.release_quarantined(spark, f"{out}/store", f"{out}/raw", f"{out}/journal/{run}")
+    added = spark.read.parquet(f"{out}/raw").groupBy("file_name").agg(F.count("*").alias("released"))
+    left = spark.read.parquet(f"{out}/store").groupBy("line").agg(F.count("*").alias("remaining"))
+    named = lines.select("line").distinct().withColumn("file_name", F.concat(F.lit("quarantine/"), F.sha2("line", 256)))
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("released", "remaining")]
+    return named.join(added, "file_name", "left").join(left, "line", "left").select("line", *counts)
+
+
 # --------------------------------------------------------------------------
 # Sinks with read-back
 

@@ -20,10 +20,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.text import is_blank
+from landfall.operators.ordering import exclusive_prefix_sum
+from landfall.session import stored
 
 # The event fields read from every record, in output order.
 EVENT_FIELDS = ("event_id", "user_id", "event", "amount", "ts")
@@ -96,19 +98,43 @@ def scan_jsonl(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ).drop("_j")
 
 
-def read_jsonl_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read JSON Lines text files into a landing-lines table.
+def number_lines(lines: DataFrame, numbers: str = "line_no") -> DataFrame:
+    """``lines`` with their 1-based position in their file.
 
-    Each file is read whole (``wholetext``) so that line numbers are exact;
-    ``file_name`` is the file's path.  Files are the unit of delivery, so a
-    file is one task's work.
+    ``lines`` has ``file_name``, ``part`` (where its part of the file starts)
+    and ``place``, which counts on within a part.  Only one row per part is
+    sorted: its number of lines gives the first position of the next one.
     """
-    files = spark.read.text(path, wholetext=True).select(
+    parts = lines.groupBy("file_name", "part").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
+    ahead = exclusive_prefix_sum(parts, ["file_name", "part"], "lines", "ahead")
+    starts = ahead.withColumn("ahead", F.col("ahead") - F.min("ahead").over(Window.partitionBy("file_name"))).drop("lines")
+    numbered = lines.join(starts, ["file_name", "part"])
+    return numbered.withColumn(numbers, F.col("ahead") + F.col("place") - F.col("first") + 1).drop("part", "place", "first", "ahead")
+
+
+def read_parts(spark: SparkSession, path: str, blank: bool = True) -> DataFrame:
+    """Lines of text files, ready for :func:`number_lines`; ``blank`` ones too.
+
+    Large files are read in parallel parts, and a line that a cut falls in
+    belongs to the part where it starts.  The lines are stored once, since a
+    second read could cut the files elsewhere.
+    """
+    text = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("value"),
+        F.col("_metadata.file_block_start").alias("part"),
+        F.col("value").alias("line"),
     )
-    return split_lines(files)
+    kept = text if blank else text.where(~is_blank(F.col("line")))
+    return stored(kept.withColumn("place", F.monotonically_increasing_id()))
+
+
+def read_jsonl(spark: SparkSession, path: str) -> DataFrame:
+    """Records of JSON Lines files of any size, as :func:`scan_jsonl` gives them.
+
+    ``record_no`` is the 1-based position among the file's non-blank lines.
+    """
+    return scan_jsonl(number_lines(read_parts(spark, path, blank=False), "record_no"))
 
 
 def split_lines(files: DataFrame, text_col: str = "value") -> DataFrame:

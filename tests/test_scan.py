@@ -8,7 +8,7 @@ import pytest
 
 from landfall.operators.ordering import exclusive_prefix_sum, head_rows, tail_rows, with_feed_seq
 from landfall.sources.csv import scan_csv
-from landfall.sources.jsonl import scan_jsonl, split_lines
+from landfall.sources.jsonl import read_jsonl, scan_jsonl, split_lines
 from tests.conftest import lines_frame
 
 
@@ -129,3 +129,23 @@ def test_empty_first_csv_field_keeps_its_place(spark):
     drops = spark.createDataFrame([("a.csv", body)], "file_name string, body string")
     rows = scan_csv(drops, columns=["event_id", "user_id", "event", "amount"]).orderBy("record_no").drop("file_name", "record_no")
     assert [tuple(r) for r in rows.collect()] == [("", "u1", "purchase", "5.00"), ("", "u2", "view", "0")]
+
+
+def test_large_files_are_read_in_parts(spark, scratch_dir):
+    # Blank lines, carriage returns and equal lines, in files that are cut every few hundred bytes.
+    lines = [["", " \r", f'{{"event_id": "e{i % 7}", "note": "{"é" * (i % 50)}"}}' + "\r" * (i % 2)][min(i % 5, 2)] for i in range(600)]
+    for name in ("a", "b"):
+        with open(f"{scratch_dir}/{name}.jsonl", "w", encoding="utf-8", newline="") as file:
+            file.write("\n".join(lines))
+    settings = {"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "10"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        rows = read_jsonl(spark, scratch_dir).orderBy("file_name", "record_no").collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    want = [line for line in lines if line.strip()]
+    assert [r.record_no for r in rows] == list(range(1, len(want) + 1)) * 2
+    assert [r.line.rstrip("\r") for r in rows] == [line.rstrip("\r") for line in want] * 2
