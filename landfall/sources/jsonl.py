@@ -49,6 +49,26 @@ def _spelled(raw: Column) -> Column:
     return F.regexp_replace(fields, _NUMBER_TIME, '"ts"$1{"number":"$2"}')
 
 
+def held(value: Column) -> Column:
+    """``value``, computed once per row.
+
+    Filters and projections above a generator read its result, where above a
+    plain projection each would get a copy of the expression.
+    """
+    return F.explode(F.array(value))
+
+
+def _may_be_respelled(raw: Column, record: Column) -> Column:
+    """Whether a parsed record may spell a number differently than its line.
+
+    The parser drops last zeros behind the point, digits beyond a double's and
+    the sign of ``-0``, and it writes exponents in a way of its own.
+    """
+    fields = F.concat_ws(" ", *[record[c] for c in EVENT_FIELDS[:-1]])
+    rewritten = raw.rlike(r"(?:\.[0-9]*0|\.[0-9]{15,}|[0-9][eE][-+]?[0-9]+)\s*[,}]")
+    return (fields.rlike(r"(?:^| )-?[0-9]+\.") & (fields.contains("E") | rewritten)) | raw.contains(":-0") | raw.contains(": -0") | ~F.coalesce(F.schema_of_variant(record["ts"]) == "STRING", F.lit(True))
+
+
 def is_one_object(raw: Column) -> Column:
     """Whether the whole line is one JSON object, with nothing after it."""
     alone = F.json_array_length(F.concat(F.lit("["), raw, F.lit("]"))) == 1
@@ -74,20 +94,22 @@ def scan_jsonl(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ``ts_is_string``.  Blank lines (empty or white space only) are dropped.
     """
     raw = F.col(line_col)
-    keys = F.json_object_keys(raw)
-    guarded = lines.where(~F.coalesce(is_blank(raw), F.lit(False))).where(
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.from_json(F.concat(F.lit("["), raw, F.lit("]")), f"ARRAY<STRUCT<{_PARSE_SCHEMA}>>", strict)
+    parsed = lines.where(~F.coalesce(is_blank(raw), F.lit(False))).withColumn("_found", held(listed))
+    alone = F.coalesce((F.size("_found") == 1) & F.get("_found", F.lit(0)).isNotNull(), F.lit(False))
+    guarded = parsed.where(
         F.when(
-            ~is_one_object(raw),
-            F.raise_error(F.concat(F.lit("malformed JSON line, not one object: "), F.substring(raw, 1, 200))),
+            ~alone, F.raise_error(F.concat(F.lit("malformed JSON line, not one object: "), F.substring(raw, 1, 200)))
         ).otherwise(F.lit(True))
     )
-    parsed = guarded.withColumns(
-        {"_j": F.from_json(_spelled(raw), _PARSE_SCHEMA, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}),
-         "present_keys": _present_keys(keys)}
-    )
-    ts_var = F.col("_j.ts")
-    return parsed.withColumns(
+    first = F.get("_found", F.lit(0))
+    respelled = F.when(_may_be_respelled(raw, first), F.from_json(_spelled(raw), _PARSE_SCHEMA, strict)).otherwise(first)
+    record, ts_var = guarded.withColumn("_j", held(respelled)), F.col("_j.ts")
+    complete = F.concat(*[F.col(f"_j.{c}") for c in EVENT_FIELDS[:-1]]).isNotNull() & ts_var.isNotNull()
+    return record.withColumns(
         {
+            "present_keys": F.when(complete, F.array(*map(F.lit, EVENT_FIELDS))).otherwise(_present_keys(F.json_object_keys(raw))),
             "event_id": F.col("_j.event_id"),
             "user_id": F.col("_j.user_id"),
             "event": F.col("_j.event"),
@@ -95,7 +117,7 @@ def scan_jsonl(lines: DataFrame, line_col: str = "line") -> DataFrame:
             "ts": F.coalesce(F.try_variant_get(ts_var, "$.number", "string"), F.try_variant_get(ts_var, "$", "string")),
             "ts_is_string": F.coalesce(F.schema_of_variant(ts_var) == "STRING", F.lit(False)),
         }
-    ).drop("_j")
+    ).drop("_found", "_j")
 
 
 def number_lines(lines: DataFrame, numbers: str = "line_no") -> DataFrame:

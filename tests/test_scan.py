@@ -149,3 +149,10 @@ def test_large_files_are_read_in_parts(spark, scratch_dir):
     want = [line for line in lines if line.strip()]
     assert [r.record_no for r in rows] == list(range(1, len(want) + 1)) * 2
     assert [r.line.rstrip("\r") for r in rows] == [line.rstrip("\r") for line in want] * 2
+
+
+def test_numbers_keep_their_spelling(spark):
+    spelled = ["1.50", "1.5", "-0", "1e3", "1.0E2", "12345678.5", "0.00001", "0.1234567890123456789", "7", "1.00", "12345678901234567890123"]
+    lines = [f'{{"event_id": "e{i}", "props": {{"amount": 2.0}}, "amount": {n}, "user_id":{n}}}' for i, n in enumerate(spelled)]
+    rows = {r.event_id: (r.amount, r.user_id) for r in scan_jsonl(lines_frame(spark, lines)).collect()}
+    assert rows == {f"e{i}": (n, n) for i, n in enumerate(spelled)}
