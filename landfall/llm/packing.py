@@ -111,6 +111,42 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> list[Pattern]:
     return plan + [(dict(items), times) for items, times in rest.items()]
 
 
+def best_levels(histogram: dict[int, int], most: int) -> np.ndarray:
+    """Up to ``most`` lengths to round the others up to, with the least room lost."""
+    sizes = np.array(sorted(histogram))
+    if len(sizes) <= most:
+        return sizes
+    n = np.array([histogram[s] for s in sizes.tolist()], float)
+    pieces, tokens = np.append(0, n.cumsum()), np.append(0, (n * sizes).cumsum())
+    # Room lost if the sizes from one row's to one column's are all rounded up to the column's.
+    lost = sizes * (pieces[None, 1:] - pieces[:-1, None]) - (tokens[None, 1:] - tokens[:-1, None])
+    lost[np.tril_indices(len(sizes), -1)] = np.inf
+    least, starts = lost[0], []
+    for _ in range(most - 1):
+        more = np.append(np.inf, least[:-1])[:, None] + lost
+        starts.append(more.argmin(axis=0))
+        least = more.min(axis=0)
+    levels, at = [len(sizes) - 1], len(sizes) - 1
+    for start in reversed(starts):
+        at = int(start[at]) - 1
+        levels.append(at)
+    return sizes[levels[::-1]]
+
+
+def planned_sizes(histogram: dict[int, int], capacity: int, unit: int, most_levels: int = 48) -> tuple[np.ndarray, int]:
+    """The size that each length up to ``capacity`` counts as, and the unit of sizes.
+
+    Lengths are rounded up to ``unit``, which suits long pieces, or to the best
+    few lengths of their own, which suits short ones, whichever loses less room.
+    """
+    lengths = np.arange(capacity + 1)
+    by_unit = -(-lengths // unit)
+    levels = np.append(best_levels(histogram, most_levels), capacity)
+    by_level = levels[np.searchsorted(levels[:-1], lengths)]
+    rounded = lambda sizes: sum(int(sizes[length]) * n for length, n in histogram.items())
+    return (by_unit, unit) if rounded(by_unit) * unit <= rounded(by_level) else (by_level, 1)
+
+
 def cut_documents(
     docs: DataFrame, ids: Sequence[str], tokenizer: bytes, text: str = "text", capacity: int = 2048, end_id: int = 1
 ) -> DataFrame:
@@ -146,16 +182,20 @@ def cut_documents(
 def pack_pieces(pieces: DataFrame, ids: Sequence[str], capacity: int = 2048, unit: int = 16, pieces_per_run: int = 1000) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, the place of each piece.
 
-    Lengths are rounded up to ``unit`` for planning only.  An empty table stays
+    Lengths are rounded up for planning only, to ``unit`` or less.  An empty table stays
     empty.  Input columns of these two names are replaced.  ``pieces`` is read
     three times and should be a stored table.
     """
     pieces = pieces.drop("sequence_id", "offset")
     units, rank, order = spare_names(pieces, "units", "rank", "order")
-    room = capacity // unit
-    sized = pieces.withColumn(units, F.ceil(F.col("length") / unit).cast("int")).withColumn(order, random_order(0, *ids, "start"))
-    histogram = {row[0]: row[1] for row in sized.groupBy(units).count().collect()}
-    plan = plan_sequences(histogram, room)
+    lengths = {row[0]: row[1] for row in pieces.groupBy("length").count().collect()}
+    sizes, unit = planned_sizes(lengths, capacity, unit) if lengths else (np.zeros(1, int), 1)
+    size = F.get(F.lit(sizes.tolist()), F.col("length").cast("int"))
+    sized = pieces.withColumn(units, size).withColumn(order, random_order(0, *ids, "start"))
+    histogram: Counter = Counter()
+    for length, n in lengths.items():
+        histogram[int(sizes[length])] += n
+    plan = plan_sequences(histogram, capacity // unit)
 
     # Places of one size, in order: from which rank on a pattern takes pieces, how many per sequence, and where.
     places: dict[int, list[tuple[int, int, int]]] = {size: [] for size in histogram}

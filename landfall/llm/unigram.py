@@ -22,6 +22,8 @@ from pyspark.sql.types import ArrayType, IntegerType
 from landfall.llm.token_counts import MARKER, piece_model, pre_tokens
 
 BLOCK = 4096
+#: Characters in the words of a block, at most, padding included.
+CELLS = 200_000
 
 
 def double_array(keys: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -150,9 +152,11 @@ class UnigramPieces:
         cut = [pre_tokens(t) if t else [] for t in texts]
         if len(self.words) > self.most_words:
             self.words.clear()
-        new = sorted({w for words in cut for w in words if w not in self.words}, key=len)
-        for i in range(0, len(new), BLOCK):
-            part = new[i : i + BLOCK]
+        new = sorted({w for words in cut for w in words if w not in self.words}, key=len, reverse=True)
+        while new:
+            # All words of a block are padded to its longest one, so long words go in small blocks.
+            size = max(1, min(BLOCK, CELLS // len(new[0])))
+            part, new = new[:size], new[size:]
             self.words.update(zip(part, self.segment([w.replace(" ", MARKER).encode() for w in part])))
         return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<i4") for words in cut]
 

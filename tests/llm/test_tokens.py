@@ -7,7 +7,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
-from landfall.llm.packing import pack_documents, plan_sequences
+from landfall.llm.packing import pack_documents, pack_pieces, plan_sequences
 from landfall.llm.token_counts import count_tokens, piece_model, read_bytes, tokenizer_file
 from landfall.llm.unigram import UnigramPieces, encode_documents
 from tests.llm.odd_texts import no_documents, odd_documents, odd_texts
@@ -68,3 +68,20 @@ def test_pieces_have_the_best_score_and_decode(spark):
     for i, text in odd_texts():
         assert rows[i].restored == (None if text is None else "▁" not in text)
     assert encode_documents(no_documents(spark), ["doc_id"], model).count() == 0
+
+
+def test_short_documents_leave_little_padding(spark):
+    for lengths in ([17] * 3000 + [2048, 900], [20 + i % 41 for i in range(4000)]):
+        pieces = spark.createDataFrame([(i, 0, n) for i, n in enumerate(lengths)], "doc_id long, start long, length long")
+        rows = pack_pieces(pieces, ["doc_id"]).collect()
+        filled: dict = {}
+        for r in rows:
+            filled[r.sequence_id] = max(filled.get(r.sequence_id, 0), r.offset + r.length)
+        assert sum(filled.values()) == sum(lengths) and max(filled.values()) <= 2048
+        assert sum(lengths) > 0.98 * 2048 * (len(filled) - 1)
+
+
+def test_a_very_long_word_has_a_block_of_its_own(spark):
+    pieces = UnigramPieces.from_model(read_bytes(spark, tokenizer_file("piece_bpe_32k.model")))
+    texts = ["word " * 50 + "ab" * 15_000, *(f"short{i}" for i in range(3000))]
+    assert [pieces.decode(ids.tolist()) for ids in pieces.encode(texts)] == texts
