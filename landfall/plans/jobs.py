@@ -208,15 +208,15 @@ def route_by_date(records: DataFrame, valid_path: str, quarantine_path: str, out
 def hourly_load(records: DataFrame, out_path: str, quarantine_path: str, report_dir: str, zone: str = TS.DEFAULT_ZONE) -> DataFrame:
     """Dedupe, validate, enrich, and write ``date=…/hour=…`` Parquet partitions.
 
-    Rejected first copies are appended to the quarantine.  A rerun replaces
-    exactly the partitions it writes.  ``event_date`` and ``event_hour`` stay
+    Rejected first copies go to ``date=…`` folders of the quarantine.  A rerun
+    replaces exactly the partitions it writes, in both.  ``event_date`` and ``event_hour`` stay
     in the files as text.  Writes ``load_report`` (total, deduped, valid and
     partition counts) and returns rows per partition written.
     """
     annotated = first_copies_judged(records, keep_derived=True)
     with persisted(annotated):
         valid = enrich_datetime(annotated.where(F.col("ok")), zone)
-        _reject_sink(annotated.where(~F.col("ok")), quarantine_path, "append")
+        sinks.quarantine_by_date(add_ingest_date(annotated.where(~F.col("ok"))), quarantine_path, "ingest_date", mode="overwrite")
         report = _write_report(
             valid.groupBy(F.col("event_date").alias("date"), F.col("event_hour").alias("hour")).agg(
                 F.count(F.lit(1)).alias("rows")
@@ -575,15 +575,17 @@ CLEAN_TABLE_COLUMNS = ("event_id", "user_id", "event", "amount", "ts", "event_da
 def clean_table_upsert(target: DataFrame, records: DataFrame, table_path: str, loaded_at=None, zone: str = TS.DEFAULT_ZONE) -> DataFrame:
     """Merge valid enriched first copies into the clean table; stored rows win.
 
-    ``target`` fills the table at ``table_path`` when that does not exist yet,
+    ``target`` fills the table at ``table_path`` until that was done in full,
     with the earliest ``loaded_at`` of each event_id.  The merge then adds rows
     only for ids that the table lacks, and writes only to their dates, so
     running it again changes nothing.
     """
     spark = target.sparkSession
-    if not path_exists(spark, table_path):
+    # A finished write leaves this file; a table whose first write was stopped is written again.
+    if not path_exists(spark, f"{table_path}/_SUCCESS"):
         stored = dedupe_keep_first(target.select(*CLEAN_TABLE_COLUMNS), key="event_id", order=["loaded_at"])
-        sinks.sink_parquet_by_date(stored, table_path, "event_date")
+        dated = stored.withColumn("date", F.coalesce("event_date", F.lit(sinks.UNKNOWN_DATE))).hint("rebalance", "date")
+        dated.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("date").parquet(table_path)
     table = spark.read.parquet(table_path).select(*CLEAN_TABLE_COLUMNS)
     stamp = F.current_timestamp() if loaded_at is None else F.lit(loaded_at).cast("timestamp")
     incoming = parse_timestamps(valid_enriched(records, zone), "offset", "_instant").select(

@@ -162,10 +162,13 @@ def quarantine_records(rejects: DataFrame, path: str, mode: str = "append", fiel
     sink_jsonl(rejects.select(*fields), path, mode)
 
 
-def quarantine_by_date(rejects: DataFrame, path: str, date_col: str, line_col: str = "line") -> None:
-    """Append raw rejected lines under ``date=<date_col>`` (``unknown`` when null)."""
+def quarantine_by_date(rejects: DataFrame, path: str, date_col: str, line_col: str = "line", mode: str = "append") -> None:
+    """Write raw rejected lines under ``date=<date_col>`` (``unknown`` when null).
+
+    Overwriting replaces only the dates written.
+    """
     dated = rejects.select(
         F.coalesce(F.col(date_col).cast("string"), F.lit(UNKNOWN_DATE)).alias("date"),
         F.col(line_col).alias("value"),
     )
-    dated.hint("rebalance", "date").write.mode("append").partitionBy("date").text(path)
+    dated.hint("rebalance", "date").write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy("date").text(path)

@@ -176,3 +176,22 @@ def test_offsets_up_to_a_day_load(spark, scratch_dir):
     lines = [json.dumps({"event_id": e, "user_id": "u1", "event": "view", "amount": 0, "ts": t}) for e, t in ts.items()]
     rows = {r.event_id: (r.event_dt_utc, r.event_date, r.event_hour) for r in J.valid_enriched(scan_jsonl(lines_frame(spark, lines))).collect()}
     assert rows == {"e1": ("2026-01-05T01:00:00+00:00", "2026-01-05", "08"), "e2": ("2026-01-06T00:59:00+00:00", "2026-01-06", "07")}
+
+
+def test_hourly_load_again_leaves_the_quarantine_as_it_was(spark, scratch_dir):
+    records = scan_jsonl(lines_frame(spark, sample_lines()))
+    found = []
+    for _ in range(2):
+        J.hourly_load(records, f"{scratch_dir}/events", f"{scratch_dir}/quarantine", f"{scratch_dir}/reports")
+        found.append(sorted(r.value for r in spark.read.text(f"{scratch_dir}/quarantine").collect()))
+    assert found[0] == found[1] and len(found[0]) == 2
+
+
+def test_clean_table_recovers_from_a_stopped_first_write(spark, scratch_dir):
+    table = f"{scratch_dir}/clean"
+    os.makedirs(f"{table}/_temporary/0")
+    row = ("e1", "u1", "view", 0.0, "2026-01-01 00:00:00", "2026-01-01", "07", "2026-01-02 00:00:00")
+    names = J.CLEAN_TABLE_COLUMNS
+    target = spark.createDataFrame([row], names).selectExpr(*[f"timestamp({c}) as {c}" if c in ("ts", "loaded_at") else c for c in names])
+    records = scan_jsonl(lines_frame(spark, sample_lines()))
+    assert [J.clean_table_upsert(target, records, table).count() for _ in range(2)] == [8, 8]
