@@ -11,6 +11,7 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -68,12 +69,19 @@ class LanguageModel:
     met: dict[str, int] = field(default_factory=dict)
     rows: np.ndarray | None = None
 
-    def back_off(self, word: str) -> np.ndarray:
+    def back_off(self, words: list[str]) -> np.ndarray:
+        """Mean score of each word's longest n-grams of which any are known."""
+        found = np.full((len(words), len(self.languages)), -math.log(len(self.languages)), np.float32)
+        left = np.arange(len(words))
         for length in range(LONGEST, 0, -1):
-            at = self.grams.places(grams(word, length))
-            if (at >= 0).any():
-                return self.grams.scores[at[at >= 0]].mean(axis=0)
-        return np.full(len(self.languages), -math.log(len(self.languages)))
+            parts = [grams(words[i], length) for i in left.tolist()]
+            at = self.grams.places(chain.from_iterable(parts))
+            of = np.repeat(np.arange(len(left)), np.fromiter(map(len, parts), np.int64))[at >= 0]
+            n = np.bincount(of, minlength=len(left))
+            sums = np.array([np.bincount(of, column, len(left)) for column in self.grams.scores[at[at >= 0]].T])
+            found[left[n > 0]] = (sums[:, n > 0] / n[n > 0]).T
+            left = left[n == 0]
+        return found
 
     def add_up(self, words: list[str], most: int = 200_000) -> np.ndarray:
         """Sum of the scores of up to ``most`` words."""
@@ -83,8 +91,7 @@ class LanguageModel:
         at = self.words.places(new)
         added = self.rows[len(self.met) : len(self.met) + len(new)]
         added[at >= 0] = self.words.scores[at[at >= 0]]
-        for i in np.flatnonzero(at < 0).tolist():
-            added[i] = self.back_off(new[i])
+        added[at < 0] = self.back_off([new[i] for i in np.flatnonzero(at < 0).tolist()])
         self.met.update(zip(new, range(len(self.met), len(self.met) + len(new))))
         return self.rows[list(map(self.met.__getitem__, words))].sum(axis=0, dtype=float)
 
