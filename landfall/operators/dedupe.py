@@ -34,6 +34,19 @@ def dedupe_keep_first(records: DataFrame, key: str = "event_id", order: Sequence
     return records.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def count_first_copies(records: DataFrame, key: str = "event_id", order: Sequence[str] | None = None, out: str = "copies") -> DataFrame:
+    """The rows of :func:`dedupe_keep_first`, with the number of rows per key.
+
+    The counts add up to the size of the input, so a job that reports it need
+    not read its input again.
+    """
+    position = F.struct(*(order or feed_order(records)))
+    grouped = records.groupBy(F.col(key).alias("_key")).agg(
+        F.min_by(F.struct(*[F.col(c) for c in records.columns]), position).alias("_first"), F.count(F.lit(1)).alias(out)
+    )
+    return grouped.select("_first.*", out)
+
+
 def mark_first_copies(records: DataFrame, key: str = "event_id", out: str = "is_first") -> DataFrame:
     """Add Boolean ``out``: the row is the one :func:`dedupe_keep_first` keeps.
 

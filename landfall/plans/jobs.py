@@ -19,14 +19,14 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions import timestamps as TS
 from landfall.functions.numbers import coerce_number
 from landfall.functions.text import is_blank, normalize_event
 from landfall.operators.aggregates import amount_value, exact_event, normalized_event, sum_or_zero
-from landfall.operators.dedupe import dedupe_keep_first, duplicate_rows, mark_first_copies
+from landfall.operators.dedupe import count_first_copies, dedupe_keep_first, duplicate_rows, feed_order, mark_first_copies
 from landfall.operators.enrich import (
     add_date_prefix,
     add_ingest_date,
@@ -88,6 +88,11 @@ def first_copies_judged(records: DataFrame, key: str = "event_id", order=None, k
     return dedupe_keep_first(validate_annotate(records, keep_derived=keep_derived), key, order)
 
 
+def rows_before_dedupe() -> Column:
+    """Size of the input of :func:`count_first_copies`."""
+    return F.coalesce(F.sum("copies"), F.lit(0))
+
+
 # --------------------------------------------------------------------------
 # Validated purchase totals (the flagship) and its CSV twin
 
@@ -161,15 +166,15 @@ def batch_load(records: DataFrame, events_path: str, quarantine_path: str, repor
     dates.  The quarantine is replaced only when there are rejects; nothing
     is loaded when no row is valid.  Returns one row of counts.
     """
-    annotated = add_date_prefix(first_copies_judged(records))
+    annotated = add_date_prefix(count_first_copies(validate_annotate(records)))
     with persisted(annotated):
         counts = _write_report(
             annotated.agg(
+                rows_before_dedupe().alias("total_records"),
+                F.count(F.lit(1)).alias("after_dedupe"),
                 F.count_if(F.col("ok")).alias("valid_records"),
                 F.count_if(~F.col("ok")).alias("invalid_records"),
-            )
-            .withColumn("after_dedupe", F.col("valid_records") + F.col("invalid_records"))
-            .withColumn("total_records", records.agg(F.count(F.lit(1))).scalar()),
+            ),
             f"{report_dir}/load_report",
         )
         rejects = annotated.where(~F.col("ok"))
@@ -177,7 +182,7 @@ def batch_load(records: DataFrame, events_path: str, quarantine_path: str, repor
             _reject_sink(rejects, quarantine_path, "overwrite")
         valid = annotated.where(F.col("ok"))
         if not valid.isEmpty():
-            loaded = sinks.loadable(valid, keep=("seq",))
+            loaded = sinks.loadable(valid.drop("copies"), keep=("seq",))
             sinks.sink_parquet_batch_date(loaded, events_path)
     return counts.select("total_records", "after_dedupe", "valid_records", "invalid_records")
 
@@ -213,7 +218,7 @@ def hourly_load(records: DataFrame, out_path: str, quarantine_path: str, report_
     in the files as text.  Writes ``load_report`` (total, deduped, valid and
     partition counts) and returns rows per partition written.
     """
-    annotated = first_copies_judged(records, keep_derived=True)
+    annotated = count_first_copies(validate_annotate(records, keep_derived=True))
     with persisted(annotated):
         valid = enrich_datetime(annotated.where(F.col("ok")), zone)
         sinks.quarantine_by_date(add_ingest_date(annotated.where(~F.col("ok"))), quarantine_path, "ingest_date", mode="overwrite")
@@ -225,16 +230,13 @@ def hourly_load(records: DataFrame, out_path: str, quarantine_path: str, report_
         )
         _write_report(
             annotated.agg(
-                F.count(F.lit(1)).alias("after_dedupe"), F.count_if(F.col("ok")).alias("valid_records")
-            ).withColumns(
-                {
-                    "total_records": records.agg(F.count(F.lit(1))).scalar(),
-                    "partitions": report.agg(F.count(F.lit(1))).scalar(),
-                }
-            ),
+                F.count(F.lit(1)).alias("after_dedupe"),
+                F.count_if(F.col("ok")).alias("valid_records"),
+                rows_before_dedupe().alias("total_records"),
+            ).withColumn("partitions", report.agg(F.count(F.lit(1))).scalar()),
             f"{report_dir}/load_report",
         )
-        files = sinks.loadable(valid)
+        files = sinks.loadable(valid.drop("copies"))
         sinks.sink_parquet_by_date_hour(files, out_path)
     return report
 
@@ -310,22 +312,26 @@ def daily_export(records: DataFrame, out_path: str, report_dir: str) -> DataFram
 # Reports over a raw feed
 
 
+def purchase_fields(records: DataFrame) -> DataFrame:
+    """What the purchase reports need of a record, with its place in the feed."""
+    return records.select("event_id", *feed_order(records), "user_id", "event", "amount")
+
+
 def purchase_counts_report(records: DataFrame, out_dir: str) -> DataFrame:
     """Feed size, deduped size, deduped exact-purchase total; per-user raw counts.
 
     The per-user part counts raw exact purchases before dedupe (copies each
     count) and is written to ``purchase_by_user``.
     """
-    marked = mark_first_copies(records)
     exact = exact_event("purchase")
     _write_report(
         records.where(exact).groupBy("user_id").agg(F.count(F.lit(1)).alias("purchase_count")),
         f"{out_dir}/purchase_by_user",
     )
-    return marked.agg(
-        F.count("*").alias("total_records"),
-        F.count_if("is_first").alias("after_dedupe"),
-        sum_or_zero(F.when(exact & F.col("is_first"), amount_value())).alias("purchase_total"),
+    return count_first_copies(purchase_fields(records)).agg(
+        rows_before_dedupe().alias("total_records"),
+        F.count(F.lit(1)).alias("after_dedupe"),
+        sum_or_zero(F.when(exact, amount_value())).alias("purchase_total"),
     )
 
 
@@ -335,15 +341,15 @@ def purchase_report(records: DataFrame, out_dir: str) -> DataFrame:
     Dedupe first, then filter: a view followed by a purchase with the same id
     drops the purchase.  Per-user sums go to ``purchase_by_user``.
     """
-    marked = mark_first_copies(records)
-    purchase = exact_event("purchase") & F.col("is_first")
+    first = cut_lineage(count_first_copies(purchase_fields(records)))
+    purchase = exact_event("purchase")
     _write_report(
-        marked.where(purchase).groupBy("user_id").agg(F.sum(amount_value()).alias("purchase_total")),
+        first.where(purchase).groupBy("user_id").agg(F.sum(amount_value()).alias("purchase_total")),
         f"{out_dir}/purchase_by_user",
     )
-    return marked.agg(
-        F.count("*").alias("total_records"),
-        F.count_if("is_first").alias("after_dedupe"),
+    return first.agg(
+        rows_before_dedupe().alias("total_records"),
+        F.count(F.lit(1)).alias("after_dedupe"),
         F.count_if(purchase).alias("purchase_records"),
         sum_or_zero(F.when(purchase, amount_value())).alias("total_purchase"),
     )

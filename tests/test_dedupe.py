@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 
-from landfall.operators.dedupe import dedupe_keep_first, duplicate_keys, duplicate_rows, mark_first_copies, replay_conflicts
+from landfall.operators.dedupe import count_first_copies, dedupe_keep_first, duplicate_keys, duplicate_rows, mark_first_copies, replay_conflicts
 from landfall.sources.jsonl import scan_jsonl
 
 
@@ -61,3 +61,12 @@ def test_replay_conflicts_tells_resends_from_conflicts(spark):
     records = scan_jsonl(spark.createDataFrame(lines, "file_name string, line_no bigint, line string"))
     got = {r.event_id: (r.copies, r.variants, r.conflicting, r.kept_file, r.kept_line) for r in replay_conflicts(records).collect()}
     assert got == {"e1": (2, 1, False, "a", 1), "e2": (2, 2, True, "a", 3)}
+
+
+def test_counted_first_copies_are_the_kept_rows(spark):
+    rows = [("b", 2, None), ("a", 9, "x"), ("a", 1, "y"), ("b", 1, "x"), ("a", 3, None), ("a", 4, "")]
+    records = spark.createDataFrame(rows, "file_name string, line_no long, event_id string")
+    counted = count_first_copies(records)
+    assert sorted(counted.drop("copies").collect(), key=str) == sorted(dedupe_keep_first(records).collect(), key=str)
+    assert {r.event_id: r.copies for r in counted.collect()} == {None: 2, "x": 2, "y": 1, "": 1}
+    assert count_first_copies(records.limit(0)).count() == 0
