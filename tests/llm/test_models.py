@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from landfall.llm import language, toxicity
-from landfall.llm.nearest import largest_inner_products
+from landfall.llm.nearest import Cells, largest_inner_products
 from tests.llm.odd_texts import no_documents, odd_documents, prose
 
 # Invented languages: each has syllables of its own.
@@ -60,9 +61,26 @@ def test_nearest_vectors_match_all_scores(spark):
         scores = sorted((-sum(x * y for x, y in zip(sound[q], v)), i) for i, v in sound.items() if i != q)
         want |= {(q, rank, i, int(-s)) for rank, (s, i) in enumerate(scores[:5], start=1)}
     assert {tuple(r) for r in search(rows).collect()} == want
+    assert {tuple(r) for r in search(rows.union(rows)).collect()} == want
     assert search(rows.limit(0)).count() == 0
 
 
+def test_far_cells_are_not_visited():
+    rng = np.random.default_rng(8)
+    corners = 1000.0 * np.eye(6)
+    vectors = np.rint(np.repeat(corners, 50, axis=0) + rng.normal(0, 5, (300, 6)))
+    cells = Cells(vectors, most=6)
+    cell = cells.of(vectors)
+    away = np.sqrt(((vectors - cells.centers[cell]) ** 2).sum(axis=1))
+    cells.measure([(c, (cell == c).sum(), away[cell == c].max()) for c in np.unique(cell)], rows_per_shard=20)
+    bounds, scores = cells.bounds(vectors), vectors @ vectors.T
+    assert all((scores[:, cell == c] <= bounds[:, [c]]).all() for c in np.unique(cell))
+    fifth = np.sort(scores, axis=1)[:, -5]
+    assert (bounds >= fifth[:, None]).sum(axis=1).mean() < 2
+    shard = cells.shard(cell, np.arange(300))
+    assert set(shard) <= set(range(cells.shards.sum())) and all(len(set(cell[shard == s])) == 1 for s in set(shard))
+
+
 def test_a_small_language_keeps_its_words(spark):
     # The large language has more frequent words than the model may hold in all.
     rows = [(" ".join(f"{chr(97 + i % 26)}{chr(97 + j)}lo" for j in range(26)), "large") for i in range(260)] + [("kesk tamm kuub", "small")] * 2
