@@ -5,6 +5,7 @@ from __future__ import annotations
 import corpus_pipeline
 from tests.llm.odd_texts import prose
 from tests.llm.test_duplicates import shingle_set
+from tests.llm.test_queries import corpus, write_tables
 
 
 def test_documents_that_are_82_percent_alike_count_as_near_duplicates(spark):
@@ -27,3 +28,12 @@ def test_cuts_remove_half_characters_but_no_replacement_characters(spark):
     rows = corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()
     assert {r.doc_id: r.text for r in rows} == {0: texts[0], 1: "second\ufffd two", 2: texts[2]}
     assert all(r.n_chars == len(r.text) for r in rows)
+
+
+def test_all_stages_on_odd_and_empty_tables(spark):
+    packed = corpus_pipeline.run(spark, write_tables(spark)).collect()
+    ids = {r.doc_id for r in packed}
+    assert {i for i in corpus() if i >= 100 and i % 10} <= ids <= set(corpus())
+    copies = {i for i, t in corpus().items() if t and t.lower() == corpus()[11]}
+    assert len(copies) == 3 and len(copies & ids) <= 1
+    assert corpus_pipeline.run(spark, write_tables(spark, empty=True)).count() == 0
