@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 import pytest
 
 from landfall.operators.ordering import exclusive_prefix_sum, head_rows, tail_rows, with_feed_seq
-from landfall.sources.csv import scan_csv
+from landfall.sources.csv import read_csv, scan_csv
 from landfall.sources.jsonl import read_jsonl, scan_jsonl, split_lines
 from tests.conftest import lines_frame
 
@@ -156,3 +157,35 @@ def test_numbers_keep_their_spelling(spark):
     lines = [f'{{"event_id": "e{i}", "props": {{"amount": 2.0}}, "amount": {n}, "user_id":{n}}}' for i, n in enumerate(spelled)]
     rows = {r.event_id: (r.amount, r.user_id) for r in scan_jsonl(lines_frame(spark, lines)).collect()}
     assert rows == {f"e{i}": (n, n) for i, n in enumerate(spelled)}
+
+
+def test_csv_files_cut_anywhere_keep_their_records(spark, scratch_dir):
+    """Parts of a few bytes begin inside quoted fields, some of which look like records."""
+    rows = [
+        'e1,u1,"two\nlines, and ""quotes"""', 'e2,u2,5" pipe', 'e3,"u\n\n3","e9,u9,not a record\n""e8"",u8,x\n"', ",,", 'e4,u4,""',
+        'e5,u5,"ends with a return\r\n"', 'e6,"a","b"', '"e7","u,7","\n"',
+    ]
+    bodies = {
+        "a.csv": "event_id,user_id,note\r\n" + "\r\n".join(rows * 3) + "\r\n",
+        "b.csv": "\nevent_id,user_id,note\n\n" + "\n\n".join(reversed(rows)),
+        "c.csv": "event_id,note\n",
+        "d.csv": "",
+    }
+    folder = f"{scratch_dir}/exports"
+    os.mkdir(folder)
+    for name, body in bodies.items():
+        with open(f"{folder}/{name}", "w", encoding="utf-8", newline="") as out:
+            out.write(body)
+    columns = ["event_id", "user_id", "note"]
+    drops = spark.createDataFrame(list(bodies.items()), "file_name string, body string")
+    want = sorted(map(tuple, scan_csv(drops, columns=columns).collect()))
+    assert len(want) == 32
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    try:
+        for size in ("7", "31", before):
+            spark.conf.set(setting, size)
+            found = read_csv(spark, folder, columns).drop("header").collect()
+            assert sorted((r.file_name.rsplit("/", 1)[1], *tuple(r)[1:]) for r in found) == want
+    finally:
+        spark.conf.set(setting, before)
