@@ -35,7 +35,7 @@ from landfall.plans import jobs as J
 from landfall.plans import stores, users
 from landfall.session import output_path
 from landfall.sources import sinks as K
-from landfall.sources.csv import CSV_COLUMNS, scan_csv
+from landfall.sources.csv import CSV_COLUMNS, read_csv, scan_csv
 from landfall.sources.jsonl import EVENT_FIELDS, scan_jsonl, scan_jsonl_inferred
 from landfall.sources.tables import read_table
 
@@ -585,4 +585,4 @@ def sink_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = output_path(spark, "sink_csv", "events")
     valid = J.first_copies_judged(feed(spark, tables_dir)).where(F.col("ok"))
     K.sink_csv(valid, path, EVENT_FIELDS)
-    return K.read_csv_files(spark, path, EVENT_FIELDS).select(*EVENT_FIELDS)
+    return read_csv(spark, path, EVENT_FIELDS).select(*EVENT_FIELDS)

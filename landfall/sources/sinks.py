@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from landfall.functions.columns import DERIVED_COLUMNS
-from landfall.sources.csv import scan_csv
+from landfall.session import stored
 from landfall.sources.jsonl import EVENT_FIELDS, extra_fields
 
 # Engine columns that never reach an output file.
@@ -65,24 +65,23 @@ def csv_field(col: F.Column) -> F.Column:
     return F.when(text.rlike('[,"\\r\\n]'), quoted).otherwise(text)
 
 
-def sink_csv(df: DataFrame, path: str, columns: Sequence[str] = EVENT_FIELDS, files: int | None = None) -> None:
+def sink_csv(df: DataFrame, path: str, columns: Sequence[str] = EVENT_FIELDS, file_bytes: int = 128 << 20) -> None:
     """Write RFC 4180 CSV with a header line and exactly ``columns``, in order.
 
     Lines end in CRLF; values are written exactly (a line break inside a
-    quoted value stays as it was).  Rows are spread over ``files`` buckets by
-    a hash of the row; each bucket is one folder ``_file=N`` whose file starts
-    with the header, so every file reads on its own.  The whole write stays in
-    the JVM: a header row per bucket is unioned in and sorted first.
+    quoted value stays as it was).  Up to ``file_bytes`` of text go to one file.
+    More is spread over as many files as needed, by a random number per row;
+    each is one folder ``_file=N`` whose file starts with the header, so every
+    file reads on its own.
     """
     spark = df.sparkSession
-    n = files or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     existing = set(df.columns)
     values = [(F.col(c) if c in existing else F.lit(None)) for c in columns]
-    body = df.select(
-        F.concat_ws(",", *[csv_field(v) for v in values]).alias("value"),
-        F.pmod(F.xxhash64(*values), F.lit(n)).cast("int").alias("_file"),
-        F.lit(1).alias("_order"),
-    )
+    # Stored once: the text is measured before it is written, and the random numbers stay.
+    text = stored(df.select(F.concat_ws(",", *[csv_field(v) for v in values]).alias("value"), F.rand(seed=1).alias("_spread")))
+    size = text.agg(F.sum(F.octet_length("value") + 2)).first()[0] or 0
+    n = -(-size // file_bytes) or 1
+    body = text.select("value", F.floor(F.col("_spread") * n).cast("int").alias("_file"), F.lit(1).alias("_order"))
     header = spark.range(n).select(
         F.lit(",".join(columns)).alias("value"), F.col("id").cast("int").alias("_file"), F.lit(0).alias("_order")
     )
@@ -90,14 +89,6 @@ def sink_csv(df: DataFrame, path: str, columns: Sequence[str] = EVENT_FIELDS, fi
     laid.drop("_order").write.mode("overwrite").option("lineSep", "\r\n").partitionBy("_file").text(path)
 
 
-def read_csv_files(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """Read a folder of CSV files, each parsed whole by :func:`scan_csv`."""
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("body")
-    )
-    return scan_csv(files, columns=columns)
-
-
 def sink_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from landfall.plans import jobs as J
 from landfall.plans import queries as Q
 from landfall.sources import sinks
+from landfall.sources.csv import read_csv
 from landfall.sources.jsonl import scan_jsonl
 from tests.conftest import lines_frame
 from tests.sample_feed import sample_lines, write_sample_tables
@@ -121,7 +122,11 @@ def test_sink_round_trips(spark, scratch_dir):
     assert sorted(tuple(r) for r in sinks.read_jsonl_fields(spark, f"{scratch_dir}/j").collect()) == sorted(rows)
     assert sinks.read_jsonl_fields(spark, f"{scratch_dir}/j").count() == 2
     sinks.sink_csv(df, f"{scratch_dir}/c")
-    back = sinks.read_csv_files(spark, f"{scratch_dir}/c", ["event_id", "user_id", "event", "amount", "ts"])
+    back = read_csv(spark, f"{scratch_dir}/c", ["event_id", "user_id", "event", "amount", "ts"])
+    sinks.sink_csv(df, f"{scratch_dir}/several", file_bytes=40)
+    several = read_csv(spark, f"{scratch_dir}/several", back.columns[3:])
+    assert back.select("file_name").distinct().count() == 1
+    assert sorted(map(str, several.select(back.columns[3:]).collect())) == sorted(map(str, back.select(back.columns[3:]).collect()))
     got = sorted(tuple(r[c] for c in ["event_id", "user_id", "event", "amount", "ts"]) for r in back.collect())
     want = sorted(tuple("" if v is None else v for v in r) for r in rows)
     assert got == want
