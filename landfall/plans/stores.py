@@ -24,7 +24,7 @@ RAW_COLUMNS = ("file_name", "line_no", *EVENT_FIELDS, "present_keys")
 def once(spark: SparkSession, path: str, write: Callable[[], DataFrame]) -> DataFrame:
     """The table at ``path``, written now unless an earlier run finished it."""
     if not path_exists(spark, f"{path}/_SUCCESS"):
-        write().write.mode("overwrite").parquet(path)
+        write().write.mode("overwrite").option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import json
 import os
 
@@ -70,3 +71,9 @@ def test_release_moves_each_record_once(spark, scratch_dir, monkeypatch):
     assert release("journal").count() == 2 and release("later").count() == 0
     assert sorted(map(str, (r.user_id for r in spark.read.parquet(f"{scratch_dir}/raw").collect()))) == ["None", "u1", "u2"]
     assert sorted(r.line for r in spark.read.parquet(f"{scratch_dir}/store").collect()) == sorted([record("uu")] * 2 + ["[]"])
+
+
+def test_journal_is_written_once_and_compressed_well(spark, scratch_dir):
+    for size in (3, 5):
+        assert stores.once(spark, f"{scratch_dir}/kept", lambda: spark.range(size)).count() == 3
+    assert glob.glob(f"{scratch_dir}/kept/*.zstd.parquet")
