@@ -200,3 +200,21 @@ def test_clean_table_recovers_from_a_stopped_first_write(spark, scratch_dir):
     target = spark.createDataFrame([row], names).selectExpr(*[f"timestamp({c}) as {c}" if c in ("ts", "loaded_at") else c for c in names])
     records = scan_jsonl(lines_frame(spark, sample_lines()))
     assert [J.clean_table_upsert(target, records, table).count() for _ in range(2)] == [8, 8]
+
+
+@pytest.mark.parametrize("load", ["hourly_load", "batch_load"])
+def test_loads_dedupe_without_columns_that_only_rules_read(spark, sample_dir, scratch_dir, monkeypatch, load):
+    given, dedupe = [], J.count_first_copies
+    monkeypatch.setattr(J, "count_first_copies", lambda records: given.extend(records.columns) or dedupe(records))
+    report = getattr(J, load)(Q.feed(spark, sample_dir), f"{scratch_dir}/events", f"{scratch_dir}/quarantine", f"{scratch_dir}/reports")
+    assert report.count() and {"ok", "line", "event_id"} <= set(given)
+    assert not {"present_keys", "error_code", "error_type", "message"} & set(given)
+
+
+def test_ranking_the_feed_does_not_parse_it_to_count_it(spark, scratch_dir):
+    # The second line is made up for this test: parsing it fails.
+    lines = lines_frame(spark, ['{"event_id": "e1"}', "not JSON", " "])
+    lines.write.parquet(f"{scratch_dir}/event_lines.parquet")
+    ranked = Q.feed_with_seq(spark, scratch_dir)
+    with pytest.raises(Exception, match="malformed JSON line"):
+        ranked.count()
