@@ -6,10 +6,11 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from landfall.operators.ordering import exclusive_prefix_sum, head_rows, tail_rows, with_feed_seq
 from landfall.sources.csv import read_csv, scan_csv
-from landfall.sources.jsonl import read_jsonl, scan_jsonl, split_lines
+from landfall.sources.jsonl import read_jsonl, scan_jsonl, split_lines, spread_lines
 from tests.conftest import lines_frame
 
 
@@ -189,3 +190,12 @@ def test_csv_files_cut_anywhere_keep_their_records(spark, scratch_dir):
             assert sorted((r.file_name.rsplit("/", 1)[1], *tuple(r)[1:]) for r in found) == want
     finally:
         spark.conf.set(setting, before)
+
+
+def test_spread_lines_bounds_the_lines_of_a_task(spark):
+    """One large file is read by many tasks, each with its share, and no line is lost."""
+    lines = lines_frame(spark, ["{}"] * 2000).coalesce(1)
+    spread = spread_lines(lines, task_lines=100)
+    per_task = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert spread.rdd.getNumPartitions() == 20 and max(per_task) < 200
+    assert sorted(r.line_no for r in spread.collect()) == list(range(1, 2001))
