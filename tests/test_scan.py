@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from landfall.operators.ordering import exclusive_prefix_sum, head_rows, tail_rows, with_feed_seq
+from landfall.sources import jsonl
 from landfall.sources.csv import read_csv, scan_csv
 from landfall.sources.jsonl import read_jsonl, scan_jsonl, split_lines, spread_lines
 from tests.conftest import lines_frame
@@ -199,3 +200,18 @@ def test_spread_lines_bounds_the_lines_of_a_task(spark):
     per_task = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
     assert spread.rdd.getNumPartitions() == 20 and max(per_task) < 200
     assert sorted(r.line_no for r in spread.collect()) == list(range(1, 2001))
+
+
+def test_only_lines_that_need_it_are_parsed_twice(spark):
+    """A second parse keeps a number's spelling and tells a text ``ts`` from other values."""
+    time = '"ts":"2026-01-11T10:00:00Z"'
+    once = ['{"event_id":"e1","amount":0.0,%s}' % time, '{"event_id":"e2","amount":30.0,%s}' % time, '{"amount":7.05,%s}' % time]
+    twice = ['{"amount":1.50,%s}' % time, '{"amount":1.00,%s}' % time, '{"amount":1.0e3,%s}' % time, '{"amount":1,"ts":20260111}', '{"ts":{"a":"b:c"}}']
+    lines = lines_frame(spark, once + twice)
+    first = F.from_json("line", jsonl._PARSE_SCHEMA)
+    needed = [r[0] for r in lines.orderBy("line_no").select(jsonl._needs_typed_parse(F.col("line"), first)).collect()]
+    assert needed == [False] * len(once) + [True] * len(twice)
+    rows = jsonl.scan_jsonl(lines).orderBy("line_no").collect()
+    assert [r.amount for r in rows] == ["0.0", "30.0", "7.05", "1.50", "1.00", "1.0e3", "1", None]
+    assert [r.ts_is_string for r in rows] == [True] * 6 + [False] * 2
+    assert rows[6].ts == "20260111"
